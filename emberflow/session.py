@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -59,3 +60,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor, once per application.
+
+    Jobs that run Python callbacks (``mapInPandas``, ``applyInPandas``, stateful processors)
+    refer to functions of this package, which the workers import by name.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="emberflow-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "emberflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="emberflow")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
