@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators.clean import one_reading_per_seq, usable_temp
-from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, Chunking
+from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, GLOBAL_ROWS_PER_CHUNK, Chunking
 from emberflow.sources import tables
 
 
@@ -36,6 +36,11 @@ def seq_chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAU
     return Chunking.measure(tables.readings(spark, data_dir).select("seq"), "seq", rows_per_chunk)
 
 
+def global_chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int = GLOBAL_ROWS_PER_CHUNK) -> Chunking:
+    """Finer chunks of the arrival order for scans over all sensors together (the watermark)."""
+    return seq_chunking(spark, data_dir, rows_per_chunk)
+
+
 # DuckDB: readings with one row per seq (copies are identical rows).
 READINGS_CTE = "r AS (SELECT DISTINCT seq, id, ts, temp, arrived FROM readings)"
 

@@ -28,7 +28,11 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberflow.session import checkpoint_root
+
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+# An unkeyed scan (the global watermark) has no keys to spread over tasks, so it is cut finer.
+GLOBAL_ROWS_PER_CHUNK = 100_000
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -102,6 +106,12 @@ def keyed_scan(df: DataFrame, keys: Iterable[str], order: Iterable[str],
     upper = Window.currentRow if inclusive else -1
     chunked = chunking.count > 1
     base = df.withColumn("_chunk", chunking.column(order[0])) if chunked else df
+    if chunked:
+        # The rows feed both the chunk windows and the chunk summaries; a reliable checkpoint in
+        # the shared checkpoint folder keeps the upstream work (scan, deduplication, earlier
+        # scans) from running twice and survives the loss of executors.
+        checkpoint_root(df.sparkSession)
+        base = base.checkpoint(eager=True)
     part = [F.col(k) for k in keys] + ([F.col("_chunk")] if chunked else [])
     window = Window.partitionBy(*part).orderBy(*sort) if part else Window.orderBy(*sort)
     window = window.rowsBetween(Window.unboundedPreceding, upper)
