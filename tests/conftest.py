@@ -92,3 +92,12 @@ def assert_same(df, con, sql: str) -> None:
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+
+
+def assert_same_frames(got, want) -> None:
+    """Two DataFrames hold the same rows as a multiset (NaN equal to NaN, doubles rounded)."""
+    cols = want.columns
+    g = normalize([tuple(r[c] for c in cols) for r in got.select(*cols).collect()], cols)
+    w = normalize([tuple(r[c] for c in cols) for r in want.collect()], cols)
+    assert len(g) == len(w), (len(g), len(w))
+    assert g == w
