@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -16,8 +17,16 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def one_reading_per_seq(df: DataFrame) -> DataFrame:
-    """Readings repeated with the same ``seq`` are copies of one reading."""
-    return one_per_key(df, ["seq"])
+    """Readings repeated with the same ``seq`` are copies of one reading.
+
+    Copies are identical rows, so grouping on ``seq`` together with the other exact-valued
+    columns gives the same rows; it lets filters on those columns (an id, a time range) pass
+    below the deduplication into the Parquet scan. Floating-point columns stay out of the key,
+    because grouping normalises -0.0 and NaN.
+    """
+    exact = [f.name for f in df.schema.fields
+             if f.name != "seq" and not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return one_per_key(df, ["seq", *exact])
 
 
 def usable_temp(temp: Column | str = "temp") -> Column:
