@@ -35,3 +35,21 @@ def tokens(value: Column | str) -> Column:
     kept as they are.
     """
     return java_split(value, " ")
+
+
+def with_split(df, value: str, sep: str, out: str, keep: list[str] | None = None):
+    """Add ``out`` = :func:`java_split` of ``value``, computing the stripped text only once.
+
+    Two projections instead of one expression: Spark does not merge them, because that would
+    copy the regular-expression work into every place the intermediate result is used.
+    """
+    pattern = re.escape(sep)
+    cols = keep if keep is not None else [c for c in df.columns]
+    v = F.col(value)
+    staged = df.select(*cols, *([] if value in cols else [v]),
+                       F.regexp_replace(v, f"(?:{pattern})+\\z", "").alias("_stripped"))
+    split = (F.when(v.isNull(), F.lit(None).cast("array<string>"))
+             .when(v == "", F.array(F.lit("")))
+             .when(F.col("_stripped") == "", F.array().cast("array<string>"))
+             .otherwise(F.split(F.col("_stripped"), pattern, -1)))
+    return staged.select(*cols, split.alias(out))

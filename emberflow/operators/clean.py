@@ -16,17 +16,22 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def one_reading_per_seq(df: DataFrame) -> DataFrame:
-    """Readings repeated with the same ``seq`` are copies of one reading.
+def one_per_identity(df: DataFrame, identity: list[str]) -> DataFrame:
+    """Keep one row per identity, for sources whose redelivered copies are identical rows.
 
-    Copies are identical rows, so grouping on ``seq`` together with the other exact-valued
-    columns gives the same rows; it lets filters on those columns (an id, a time range) pass
-    below the deduplication into the Parquet scan. Floating-point columns stay out of the key,
-    because grouping normalises -0.0 and NaN.
+    Grouping on the identity together with the other exact-valued columns gives the same rows,
+    lets filters on those columns (an id, a topic, a time range) pass below the deduplication
+    into the scan, and keeps the aggregate a hash aggregate (no per-group ``first`` of a string).
+    Floating-point columns stay out of the key, because grouping normalises -0.0 and NaN.
     """
     exact = [f.name for f in df.schema.fields
-             if f.name != "seq" and not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return one_per_key(df, ["seq", *exact])
+             if f.name not in identity and not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return one_per_key(df, [*identity, *exact])
+
+
+def one_reading_per_seq(df: DataFrame) -> DataFrame:
+    """Readings repeated with the same ``seq`` are copies of one reading."""
+    return one_per_identity(df, ["seq"])
 
 
 def usable_temp(temp: Column | str = "temp") -> Column:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.functions.parse import parsed_name, parsed_reading, reading_fields
+from emberflow.functions.parse import parsed_name, parsed_reading
+from emberflow.functions.parse import with_parsed_reading as staged_parse
+from emberflow.functions.text import with_split
+from emberflow.operators.clean import one_per_identity
 
 IDENTITY = ["partition", "offset"]
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
     """A message delivered twice is one message: keep one row per (partition, offset)."""
-    return df.dropDuplicates(IDENTITY)
+    return one_per_identity(df, IDENTITY)
 
 
 def with_parsed_reading(df: DataFrame, value: str = "value") -> DataFrame:
@@ -22,16 +25,16 @@ def with_parsed_reading(df: DataFrame, value: str = "value") -> DataFrame:
 
 def split_valid(df: DataFrame, keep: list[str], value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Parsed readings ``keep + (id, ts, temp)`` and the invalid lines ``keep + value``, from one parse."""
-    parsed = with_parsed_reading(df, value)
-    good = parsed.where(F.col("_p.valid")).select(*keep, "_p.id", "_p.ts", "_p.temp")
-    bad = parsed.where(~F.col("_p.valid")).select(*keep, value)
+    parsed = staged_parse(df, keep=keep, value=value)
+    good = parsed.where(F.col("_valid")).select(*keep, F.col("_id").alias("id"), F.col("_ts").alias("ts"),
+                                                F.col("_temp").alias("temp"))
+    bad = parsed.where(~F.col("_valid")).select(*keep, value)
     return good, bad
 
 
 def three_field_lines(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """Lines with at least three fields, as text fields ``f1``, ``f2``, ``f3`` (no typing)."""
-    fields = reading_fields(value)
-    return (df.where(F.col(value).isNotNull()).select(*keep, fields.alias("_f"))
+    return (with_split(df.where(F.col(value).isNotNull()), value, ",", "_f", keep=keep)
             .where(F.size("_f") >= 3)
             .select(*keep, F.col("_f")[0].alias("f1"), F.col("_f")[1].alias("f2"), F.col("_f")[2].alias("f3")))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.functions.text import tokens
+from emberflow.functions.text import with_split
 
 
 def tokenize(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """One row per token with its 0-based position ``pos`` in the line's split."""
-    return lines.select(*keep, F.posexplode(tokens(value)).alias("pos", "word"))
+    split = with_split(lines, value, " ", "_tokens", keep=keep)
+    return split.select(*keep, F.posexplode("_tokens").alias("pos", "word"))
 
 
 def word_count(words: DataFrame, word: str = "word") -> DataFrame:

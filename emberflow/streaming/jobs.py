@@ -180,18 +180,23 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
 
 def event_window_counts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                         size: str = "5 seconds", slide: str | None = None, delay: str = "2 seconds",
-                        lateness: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+                        lateness: str = "2 seconds", trigger: dict | None = None,
+                        identity: str | None = "seq") -> StreamingQuery:
     """Counts per sensor and event-time window with the engine's own watermark.
 
     The engine's watermark is the highest event time of earlier micro-batches minus the delay.
     Allowed lateness is expressed by holding state for ``delay + lateness``; in update mode every
     change of a window's count is emitted again, so late rows within that bound correct it.
+    Redelivered copies (same ``identity``) are dropped with state bounded by the same watermark.
     """
     t = F.timestamp_seconds("ts")
     hold = f"{_seconds(delay) + _seconds(lateness)} seconds"
     win = F.window("t", size) if slide is None else F.window("t", size, slide)
-    counts = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).withColumn("t", t)
-              .withWatermark("t", hold).groupBy("id", win.alias("w")).count()
+    timed = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).withColumn("t", t)
+             .withWatermark("t", hold))
+    if identity:
+        timed = timed.dropDuplicatesWithinWatermark([identity])
+    counts = (timed.groupBy("id", win.alias("w")).count()
               .select("id", F.unix_seconds("w.start").alias("window_start"),
                       F.unix_seconds("w.end").alias("window_end"), F.col("count").alias("ct")))
     return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger)
