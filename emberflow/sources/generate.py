@@ -1,0 +1,43 @@
+"""Synthetic sensor readings generated in parallel, for load tests and demos.
+
+Each sensor's temperature is a random walk: it starts at 60 + 20·N(0, 1) and moves by N(0, 1)
+every tick. The normal draws come from a hash of (seed, sensor, tick) through the Box-Muller
+transform, so the output does not depend on how the rows are partitioned, and the walk is a
+running sum computed with the skew-safe keyed scan.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberflow.plans.scan import Chunking, Running, keyed_scan
+
+
+def _uniform(seed: int, *cols) -> F.Column:
+    """A uniform draw in (0, 1) from a 64-bit hash of the seed and the given columns."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(2 ** 52)).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 52))
+
+
+def _normal(seed: int, *cols) -> F.Column:
+    u1, u2 = _uniform(seed, F.lit(1), *cols), _uniform(seed, F.lit(2), *cols)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 3600, start_ts: int = 1714521600,
+                      seed: int = 42, rows_per_chunk: int = 1_000_000) -> DataFrame:
+    """``sensors × ticks`` readings ``seq, id, ts, temp``: one per sensor per second of event time."""
+    n = sensors * ticks
+    base = spark.range(n).select(
+        F.col("id").alias("seq"),
+        (F.col("id") % sensors + 1).alias("sensor"),
+        (F.col("id") / sensors).cast("long").alias("tick"))
+    steps = base.withColumn("step", F.when(F.col("tick") == 0, F.lit(60.0) + F.lit(20.0) * _normal(seed, "sensor"))
+                            .otherwise(_normal(seed, "sensor", "tick")))
+    chunking = Chunking(0, max(1, -(-n // max(1, -(-n // rows_per_chunk)))), max(1, -(-n // rows_per_chunk)))
+    walk = keyed_scan(steps, ["sensor"], ["seq"], [Running("temp", "sum", F.col("step"))], chunking)
+    return walk.select("seq", F.concat(F.lit("sensor_"), F.col("sensor").cast("string")).alias("id"),
+                       (F.lit(start_ts) + F.col("tick")).alias("ts"), F.round("temp", 1).alias("temp"))

@@ -6,6 +6,7 @@ source offsets, state and sink progress all live in the checkpoint.
 
 from __future__ import annotations
 
+import time
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from emberflow.operators import messages, routing, text
 from emberflow.operators.clean import usable_temp
 from emberflow.operators.upsert import merged_table
 from emberflow.session import ship_package
-from emberflow.streaming.processors import NoDropAlert, RunningCount, RunningMax, TempJump
+from emberflow.streaming.processors import DelayedNotice, NoDropAlert, RunningCount, RunningMax, TempJump
 
 
 def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
@@ -34,6 +35,34 @@ def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None
     return writer.start(path) if path else writer.start()
 
 
+def drain(query: StreamingQuery, timeout_s: float = 600.0) -> None:
+    """Process everything the sources hold now, then stop the query.
+
+    Queries with processing-time timers keep running micro-batches for their timers even when
+    no input is left, so neither ``availableNow`` nor ``processAllAvailable`` ends them. The
+    query is stopped once a micro-batch has completed after the last one that read input (the
+    timers due by then have fired) and the sources report no new data.
+    """
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline and query.isActive:
+            error = query.exception()
+            if error is not None:
+                raise error
+            progress = query.recentProgress
+            with_input = [p["batchId"] for p in progress if p["numInputRows"] > 0]
+            last = progress[-1]["batchId"] if progress else -1
+            idle = not query.status["isDataAvailable"]
+            if idle and ((with_input and last > with_input[-1]) or (not with_input and last >= 1)):
+                break
+            time.sleep(0.2)
+        error = query.exception()
+        if error is not None:
+            raise error
+    finally:
+        query.stop()
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     """Where one micro-batch writes: rewriting the same batch after a restart replaces it."""
     return f"{root}/batch_id={batch_id}"
@@ -134,9 +163,9 @@ def no_drop_alerts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFra
     """Alerts when a sensor's temperature has not dropped for ``delay_ms``; timers in state."""
     ship_package(readings.sparkSession)
     rows = (readings.where(F.col("id").isNotNull() & usable_temp())
-            .select("seq", "id", "temp", F.unix_millis("arrived").alias("arrived_ms")))
+            .select("seq", "id", "temp", F.unix_micros("arrived").alias("arrived_us")))
     out = rows.groupBy("id").transformWithStateInPandas(
-        NoDropAlert(delay_ms), "id STRING, alert_ms LONG", "Append", "ProcessingTime")
+        NoDropAlert(delay_ms), "id STRING, alert_us LONG", "Append", "ProcessingTime")
     return _start(out, checkpoint, sink=sink, trigger=trigger)
 
 
@@ -235,3 +264,32 @@ def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def delayed_notices(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                    delay_ms: int = 5000, trigger: dict | None = None) -> StreamingQuery:
+    """Each reading's id at once and a notice ``delay_ms`` of processing time later (timers in state)."""
+    ship_package(readings.sparkSession)
+    rows = readings.where(F.col("id").isNotNull()).select("seq", "id", F.unix_micros("arrived").alias("arrived_us"))
+    out = rows.groupBy("id").transformWithStateInPandas(
+        DelayedNotice(delay_ms), "id STRING, kind STRING, at_us LONG", "Append", "ProcessingTime")
+    return _start(out, checkpoint, sink=sink, trigger=trigger)
+
+
+def upsert_count_documents(readings: DataFrame, checkpoint: str, client_factory, index: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep one search document per (id, ts) with its reading count, replaced on every change.
+
+    Update mode emits only the groups a micro-batch changed; each is written with document id
+    ``id_ts`` (null ts as ``null``), so replaying a batch rewrites the same documents.
+    """
+    from emberflow.sinks import keyvalue
+
+    counts = readings.where(F.col("id").isNotNull()).groupBy("id", "ts").agg(F.count(F.lit(1)).alias("ct"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        doc_id = F.concat(F.col("id"), F.lit("_"), F.coalesce(F.col("ts").cast("string"), F.lit("null")))
+        docs = keyvalue.documents(batch.withColumn("doc_id", doc_id), ["id", "ts", "ct"], id_col="doc_id")
+        keyvalue.bulk_index(docs, client_factory, index)
+
+    return _start(counts, checkpoint, sink=write, mode="update", trigger=trigger)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -85,54 +86,92 @@ class TempJump(StatefulProcessor):
                 out.append((seq, id_, last, temp))
             last = temp
         self.last.update((float(last),))
-        yield pd.DataFrame(out, columns=["seq", "id", "last_temp", "temp"])
+        yield pd.DataFrame({"seq": np.array([o[0] for o in out], dtype="int64"),
+                            "id": pd.Series([o[1] for o in out], dtype="object"),
+                            "last_temp": np.array([o[2] for o in out], dtype="float64"),
+                            "temp": np.array([o[3] for o in out], dtype="float64")})
 
     def close(self) -> None:
         pass
 
 
+def _wake_ms(due_us: int) -> int:
+    """Timers are whole milliseconds; wake at the first millisecond at or after a due time."""
+    return -(-due_us // 1000)
+
+
 class NoDropAlert(StatefulProcessor):
     """Alert when a key's temp has not dropped for ``delay`` of processing time.
 
-    ``now`` is the row's recorded arrival time. A pending timer due at or before a row's arrival
-    fires before the row is handled; timers of keys that go quiet fire from the processing-time
-    timer service.
+    ``now`` is the row's recorded arrival time in microseconds. A pending timer due at or before
+    a row's arrival fires before the row is handled; timers of keys that go quiet fire from the
+    processing-time timer service, which wakes at the due time rounded up to a millisecond.
     """
 
     def __init__(self, delay_ms: int = 5000):
-        self.delay_ms = delay_ms
+        self.delay_us = delay_ms * 1000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("last_and_due", "last_temp DOUBLE, due LONG")
+        self.state = handle.getValueState("last_and_due", "last_temp DOUBLE, due_us LONG")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, ["seq"])
         last, due = self.state.get() if self.state.exists() else (None, None)
         fired = []
-        for temp, now in zip(pdf["temp"].tolist(), pdf["arrived_ms"].tolist()):
+        for temp, now in zip(pdf["temp"].tolist(), pdf["arrived_us"].tolist()):
             if due is not None and due <= now:
                 fired.append(due)
-                self.handle.deleteTimer(due)
+                self.handle.deleteTimer(_wake_ms(due))
                 due = None
             if due is None or (last is not None and temp < last):
                 if due is not None:
-                    self.handle.deleteTimer(due)
-                due = now + self.delay_ms
-                self.handle.registerTimer(due)
+                    self.handle.deleteTimer(_wake_ms(due))
+                due = int(now) + self.delay_us
+                self.handle.registerTimer(_wake_ms(due))
             last = temp
         self.state.update((float(last), int(due)))
-        yield pd.DataFrame({"id": [key[0]] * len(fired), "alert_ms": fired})
+        yield pd.DataFrame({"id": pd.Series([key[0]] * len(fired), dtype="object"),
+                            "alert_us": np.array(fired, dtype="int64")})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
+        wake = expiredTimerInfo.getExpiryTimeInMs()
         if self.state.exists():
-            last, pending = self.state.get()
-            if pending == due:
+            last, due = self.state.get()
+            if due is not None and _wake_ms(due) == wake:
                 self.state.update((last, None))
-                yield pd.DataFrame({"id": [key[0]], "alert_ms": [due]})
+                yield pd.DataFrame({"id": [key[0]], "alert_us": np.array([due], dtype="int64")})
                 return
-        yield pd.DataFrame({"id": [], "alert_ms": []})
+        yield pd.DataFrame({"id": np.array([], dtype="object"), "alert_us": np.array([], dtype="int64")})
+
+    def close(self) -> None:
+        pass
+
+
+class DelayedNotice(StatefulProcessor):
+    """Emit each row's id at once and a notice ``delay`` later; equal timers of a key fire once.
+
+    The timer service counts whole milliseconds, so notices carry the due time truncated to
+    the millisecond; registering an existing timer again is a no-op, which makes equal timers
+    fire once.
+    """
+
+    def __init__(self, delay_ms: int = 5000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, ["seq"])
+        for due in sorted(set((pdf["arrived_us"] // 1000 + self.delay_ms).tolist())):
+            self.handle.registerTimer(int(due))
+        yield pd.DataFrame({"id": [key[0]] * len(pdf), "kind": ["id"] * len(pdf),
+                            "at_us": pdf["arrived_us"].astype("int64").to_numpy()})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        yield pd.DataFrame({"id": [key[0]], "kind": ["notice"], "at_us": [due_us]})
 
     def close(self) -> None:
         pass

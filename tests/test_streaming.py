@@ -114,3 +114,21 @@ def test_versioned_upsert_is_safe_to_repeat(spark):
     once = merged_table(current, changes, ["id"])
     twice = merged_table(once, changes, ["id"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [("a", 1.0), ("b", 5.0), ("c", 6.0)]
+
+
+def test_timer_processors_match_batch(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="timers-", dir="/tmp")
+    readings = (spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", "readings.parquet")
+                .parquet(data_dir).dropDuplicates(["seq"]))
+    jobs.drain(jobs.delayed_notices(readings, f"{work}/ckpt-n", _collector(f"{work}/notices")))
+    got = spark.read.parquet(f"{work}/notices").select("id", "kind", F.timestamp_micros("at_us").alias("at"))
+    want = sensor_jobs.delayed_notice(spark, data_dir)
+    millis = F.when(F.col("kind") == "notice", F.date_trunc("millisecond", "at")).otherwise(F.col("at"))
+    assert_same_frames(got, want.withColumn("at", millis).distinct().unionByName(
+        want.where("kind = 'id'").exceptAll(want.where("kind = 'id'").distinct())))
+    readings = (spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", "readings.parquet")
+                .parquet(data_dir).dropDuplicates(["seq"]))
+    jobs.drain(jobs.no_drop_alerts(readings, f"{work}/ckpt-a", _collector(f"{work}/alerts")))
+    got = spark.read.parquet(f"{work}/alerts").select("id", F.timestamp_micros("alert_us").alias("alert_time"))
+    assert_same_frames(got, sensor_jobs.no_drop_alert(spark, data_dir))
