@@ -29,8 +29,11 @@ def _tokens(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
 
 
 def _chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int) -> Chunking:
-    """Chunks of ``line_id`` sized by the number of tokens, not lines."""
-    return Chunking.measure(_tokens(spark, data_dir, ["line_id"]), "line_id", rows_per_chunk)
+    """Chunks of ``line_id`` sized by an estimate of the tokens (a line's bytes / 4, at least 1),
+    which reads two columns and splits nothing."""
+    lines = tables.text_lines(spark, data_dir)
+    weight = F.greatest(F.lit(1), (F.octet_length("value") / 4).cast("long"))
+    return Chunking.measure(lines, "line_id", rows_per_chunk, weight=weight)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

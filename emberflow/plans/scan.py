@@ -54,10 +54,16 @@ class Chunking:
         return Chunking(0, 1, 1)
 
     @staticmethod
-    def measure(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> "Chunking":
-        """Size the chunks from the column's range and the row count: one small aggregate job."""
-        lo, hi, n = df.agg(F.min(column), F.max(column), F.count(F.lit(1))).first()
-        if lo is None or n <= rows_per_chunk:
+    def measure(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                weight: Column | None = None) -> "Chunking":
+        """Size the chunks from the column's range and the row count: one small aggregate job.
+
+        ``weight`` estimates how many scanned rows each input row becomes (for instance the
+        tokens of a line), so the chunks can be sized without computing those rows.
+        """
+        size = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+        lo, hi, n = df.agg(F.min(column), F.max(column), size).first()
+        if lo is None or not n or n <= rows_per_chunk:
             return Chunking.single()
         count = -(-n // rows_per_chunk)
         span = hi - lo + 1
