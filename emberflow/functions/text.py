@@ -12,6 +12,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strip_trailing(v: Column, sep: str) -> Column:
+    """Remove trailing separators: a plain trim for one character, a regex otherwise."""
+    if len(sep) == 1:
+        return F.rtrim(v, F.lit(sep))
+    return F.regexp_replace(v, f"(?:{re.escape(sep)})+\\z", "")
+
+
 def java_split(value: Column | str, sep: str) -> Column:
     """Split on a literal separator and drop trailing empty fields.
 
@@ -21,7 +28,7 @@ def java_split(value: Column | str, sep: str) -> Column:
     """
     v = _col(value)
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(v, f"(?:{pattern})+\\z", "")
+    stripped = _strip_trailing(v, sep)
     return (F.when(v.isNull(), F.lit(None).cast("array<string>"))
             .when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -46,8 +53,7 @@ def with_split(df, value: str, sep: str, out: str, keep: list[str] | None = None
     pattern = re.escape(sep)
     cols = keep if keep is not None else [c for c in df.columns]
     v = F.col(value)
-    staged = df.select(*cols, *([] if value in cols else [v]),
-                       F.regexp_replace(v, f"(?:{pattern})+\\z", "").alias("_stripped"))
+    staged = df.select(*cols, *([] if value in cols else [v]), _strip_trailing(v, sep).alias("_stripped"))
     split = (F.when(v.isNull(), F.lit(None).cast("array<string>"))
              .when(v == "", F.array(F.lit("")))
              .when(F.col("_stripped") == "", F.array().cast("array<string>"))
