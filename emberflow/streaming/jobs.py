@@ -22,17 +22,30 @@ from emberflow.streaming.processors import DelayedNotice, NoDropAlert, RunningCo
 
 def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
            fmt: str | None = None, path: str | None = None, mode: str = "append",
-           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+           trigger: dict | None = None, name: str | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how many partitions its state is split into.
+
+    The number is fixed in the checkpoint at the first start; the session setting is changed
+    only while the query starts (the query keeps its own copy of the session).
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
     if sink is not None:
-        return writer.foreachBatch(sink).start()
-    if fmt:
+        writer = writer.foreachBatch(sink)
+    elif fmt:
         writer = writer.format(fmt)
-    return writer.start(path) if path else writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def drain(query: StreamingQuery, timeout_s: float = 600.0) -> None:
@@ -69,7 +82,8 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def ingest_sensor_lines(log: DataFrame, table: str, quarantine: str, checkpoint: str,
-                        redelivery_window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+                        redelivery_window: str = "1 hour", trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append parsed readings of a sensor topic to ``table``, invalid lines to ``quarantine``.
 
     ``log`` has the Kafka source's columns (partition, offset, timestamp, value). Redelivered
@@ -86,7 +100,7 @@ def ingest_sensor_lines(log: DataFrame, table: str, quarantine: str, checkpoint:
         good.write.mode("overwrite").parquet(batch_folder(table, batch_id))
         bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
 
-    return _start(once, checkpoint, sink=write, trigger=trigger)
+    return _start(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
 
 
 def route_sensor_lines(log: DataFrame, high: str, low: str, quarantine: str, checkpoint: str,
@@ -210,7 +224,7 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
 def event_window_counts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                         size: str = "5 seconds", slide: str | None = None, delay: str = "2 seconds",
                         lateness: str = "2 seconds", trigger: dict | None = None,
-                        identity: str | None = "seq") -> StreamingQuery:
+                        identity: str | None = "seq", state_partitions: int | None = None) -> StreamingQuery:
     """Counts per sensor and event-time window with the engine's own watermark.
 
     The engine's watermark is the highest event time of earlier micro-batches minus the delay.
@@ -228,7 +242,7 @@ def event_window_counts(readings: DataFrame, checkpoint: str, sink: Callable[[Da
     counts = (timed.groupBy("id", win.alias("w")).count()
               .select("id", F.unix_seconds("w.start").alias("window_start"),
                       F.unix_seconds("w.end").alias("window_end"), F.col("count").alias("ct")))
-    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger)
+    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
 
 
 def _seconds(interval: str) -> int:
@@ -238,7 +252,7 @@ def _seconds(interval: str) -> int:
 
 def processing_time_word_counts(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                                 size: str = "5 seconds", slide: str | None = None,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Word counts per processing-time window; each line is stamped with the wall clock on arrival.
 
     Update mode, so an idle stream still reports its open windows.
@@ -249,7 +263,7 @@ def processing_time_word_counts(lines: DataFrame, checkpoint: str, sink: Callabl
     counts = (words.withWatermark("pt", "0 seconds").groupBy("word", win.alias("w")).count()
               .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       F.col("count").alias("ct")))
-    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger)
+    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
 
 
 def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str | None = None) -> StreamingQuery:
