@@ -1,4 +1,4 @@
-"""Typed in-memory records, for small reference inputs and tests."""
+"""Typed in-memory records, for small fixed inputs and tests."""
 
 from __future__ import annotations
 

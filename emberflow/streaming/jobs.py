@@ -134,17 +134,19 @@ def deliver_side_output(readings: DataFrame, main: str, low: str, checkpoint: st
 
 
 def running_word_counts(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, ttl_ms: int | None = None) -> StreamingQuery:
     """Per token: the updated count of its word, kept in state across batches and restarts.
 
-    ``lines`` carries ``line_id`` (arrival order) and ``value``.
+    ``lines`` carries ``line_id`` (arrival order) and ``value``. With ``ttl_ms`` a word unseen
+    for that long is forgotten (bounded state); expiry runs on processing time, so such a
+    query keeps running after its input is drained and is ended with :func:`drain`.
     """
     ship_package(lines.sparkSession)
     words = text.tokenize(lines, ["line_id"])
     counted = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(["line_id", "pos"], ["line_id", "pos", "word"]),
+        statefulProcessor=RunningCount(["line_id", "pos"], ["line_id", "pos", "word"], ttl_ms=ttl_ms),
         outputStructType="line_id LONG, pos INT, word STRING, ct LONG",
-        outputMode="Append", timeMode="None")
+        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None")
     return _start(counted, checkpoint, sink=sink, trigger=trigger)
 
 

@@ -21,13 +21,17 @@ def _rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 
 class RunningCount(StatefulProcessor):
-    """Numbers each key's rows 1, 2, 3, ... across micro-batches (column ``name``)."""
+    """Numbers each key's rows 1, 2, 3, ... across micro-batches (column ``name``).
 
-    def __init__(self, order: list[str], columns: list[str], name: str = "ct"):
-        self.order, self.columns, self.name = order, columns, name
+    State is kept for every key for ever unless ``ttl_ms`` is given: then a key not seen for
+    that long (processing time) starts again from 1.
+    """
+
+    def __init__(self, order: list[str], columns: list[str], name: str = "ct", ttl_ms: int | None = None):
+        self.order, self.columns, self.name, self.ttl_ms = order, columns, name, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n LONG")
+        self.count = handle.getValueState("count", "n LONG", self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)

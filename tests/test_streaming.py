@@ -132,3 +132,13 @@ def test_timer_processors_match_batch(spark, data_root):
     jobs.drain(jobs.no_drop_alerts(readings, f"{work}/ckpt-a", _collector(f"{work}/alerts")))
     got = spark.read.parquet(f"{work}/alerts").select("id", F.timestamp_micros("alert_us").alias("alert_time"))
     assert_same_frames(got, sensor_jobs.no_drop_alert(spark, data_dir))
+
+
+def test_running_word_count_with_state_expiry(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="ttl-", dir="/tmp")
+    lines = (spark.readStream.schema(TEXT_LINES_SCHEMA).option("pathGlobFilter", "text_lines.parquet")
+             .parquet(data_dir))
+    jobs.drain(jobs.running_word_counts(lines, f"{work}/ckpt", _collector(f"{work}/out"), ttl_ms=3_600_000))
+    got = spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "ct")
+    assert_same_frames(got, word_jobs.running_word_count(spark, data_dir))
