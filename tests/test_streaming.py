@@ -142,3 +142,41 @@ def test_running_word_count_with_state_expiry(spark, data_root):
     jobs.drain(jobs.running_word_counts(lines, f"{work}/ckpt", _collector(f"{work}/out"), ttl_ms=3_600_000))
     got = spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "ct")
     assert_same_frames(got, word_jobs.running_word_count(spark, data_dir))
+
+
+def test_name_upserts_from_the_log_across_restarts(spark, data_root):
+    from emberflow.operators import aggregates, messages as message_ops
+    data_dir = os.path.join(data_root, "odd")
+    log = spark.read.parquet(os.path.join(data_dir, "kafka_messages.parquet")).where("topic = 'names'")
+    names = spark.read.parquet(os.path.join(data_dir, "sensor_names.parquet"))
+    work = tempfile.mkdtemp(prefix="names-", dir="/tmp")
+    parts = _split_into_files(spark, log, f"{work}/staged", ["timestamp", "partition", "offset"], 3)
+
+    def latest(batch):
+        good, _ = message_ops.name_updates(message_ops.one_per_message(batch), ["timestamp", *message_ops.IDENTITY])
+        return aggregates.latest_by(good, "id", message_ops.arrival_order(), ["name"])
+
+    live = f"{work}/live"
+    os.makedirs(live)
+    for i, part in enumerate(parts):
+        os.rename(part, f"{live}/part{i:03d}.parquet")
+        stream = _stream(spark, MESSAGES_SCHEMA, live)
+        jobs.upsert_batches(stream, f"{work}/table", ["id"], f"{work}/ckpt", latest, lambda: names,
+                            trigger=ONCE).awaitTermination()
+    got = jobs.latest_version(spark, f"{work}/table")
+    assert_same_frames(got, message_jobs.upsert_names(spark, data_dir))
+
+
+def test_routing_stream_writes_three_outputs(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="route-", dir="/tmp")
+    log = (spark.readStream.schema(MESSAGES_SCHEMA).option("pathGlobFilter", "kafka_messages.parquet")
+           .parquet(data_dir).where("topic = 'sensor'").dropDuplicates(["partition", "offset"]))
+    jobs.route_sensor_lines(log, f"{work}/high", f"{work}/low", f"{work}/bad", f"{work}/ckpt",
+                            trigger=ONCE).awaitTermination()
+    want = message_jobs.route_high_low(spark, data_dir)
+    high = spark.read.parquet(f"{work}/high").select("partition", "offset", "id", "temp")
+    low = spark.read.parquet(f"{work}/low").select("partition", "offset", "id", "ts", "temp")
+    assert_same_frames(high, want.where("branch = 'high'").select("partition", "offset", "id", "temp"))
+    assert_same_frames(low, want.where("branch = 'low'").select("partition", "offset", "id", "ts", "temp"))
+    assert spark.read.parquet(f"{work}/bad").count() == message_jobs.reject_bad_lines(spark, data_dir).count()
