@@ -41,6 +41,12 @@ def global_chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int = GL
     return seq_chunking(spark, data_dir, rows_per_chunk)
 
 
+def seq_chunkings(spark: SparkSession, data_dir: str, *rows_per_chunk: int) -> list[Chunking]:
+    """Several chunkings of the arrival order from one statistics job."""
+    lo, hi, n = tables.readings(spark, data_dir).agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    return [Chunking.from_stats(lo, hi, n, r) for r in rows_per_chunk]
+
+
 # DuckDB: readings with one row per seq (copies are identical rows).
 READINGS_CTE = "r AS (SELECT DISTINCT seq, id, ts, temp, arrived FROM readings)"
 

@@ -63,6 +63,15 @@ class Chunking:
         """
         size = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
         lo, hi, n = df.agg(F.min(column), F.max(column), size).first()
+        return Chunking.from_stats(lo, hi, n, rows_per_chunk)
+
+    @staticmethod
+    def from_stats(lo: int | None, hi: int | None, n: int | None, rows_per_chunk: int) -> "Chunking":
+        """Chunks for a column with range ``[lo, hi]`` over ``n`` rows.
+
+        Any ``lo`` and positive width give correct results (the chunk stays a non-decreasing
+        function of the column); the statistics only balance the chunks.
+        """
         if lo is None or not n or n <= rows_per_chunk:
             return Chunking.single()
         count = -(-n // rows_per_chunk)
