@@ -180,3 +180,19 @@ def test_routing_stream_writes_three_outputs(spark, data_root):
     assert_same_frames(high, want.where("branch = 'high'").select("partition", "offset", "id", "temp"))
     assert_same_frames(low, want.where("branch = 'low'").select("partition", "offset", "id", "ts", "temp"))
     assert spark.read.parquet(f"{work}/bad").count() == message_jobs.reject_bad_lines(spark, data_dir).count()
+
+
+def test_distinct_words_resume_without_repeats(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(os.path.join(data_dir, "text_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="distinct-", dir="/tmp")
+    parts = _split_into_files(spark, lines, f"{work}/staged", "line_id", 3)
+    live = f"{work}/live"
+    os.makedirs(live)
+    for i, part in enumerate(parts):
+        os.rename(part, f"{live}/part{i:03d}.parquet")
+        stream = _stream(spark, TEXT_LINES_SCHEMA, live)
+        jobs.distinct_words(stream, f"{work}/ckpt", _collector(f"{work}/out"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(f"{work}/out").select("word", "line_id", "pos")
+    assert got.count() == got.select("word").distinct().count()
+    assert_same_frames(got, word_jobs.distinct_words(spark, data_dir))
