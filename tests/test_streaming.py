@@ -19,16 +19,21 @@ ONCE = {"availableNow": True}
 
 
 def _split_into_files(spark, df, folder, order, parts):
-    """Write a table as ``parts`` files in arrival order, so a file stream replays it in order."""
-    pdf = df.toPandas().sort_values(order).reset_index(drop=True)
-    os.makedirs(folder, exist_ok=True)
-    size = -(-len(pdf) // parts)
+    """Write a table as ``parts`` files in arrival order, so a file stream replays it in order.
+
+    Done with Spark so that nulls and NaN stay distinct (a pandas round trip would merge them).
+    """
+    from pyspark.sql import Window
+    order = [order] if isinstance(order, str) else order
+    ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(*order))).persist()
+    size = -(-ranked.count() // parts)
     files = []
     for i in range(parts):
-        chunk = pdf.iloc[i * size:(i + 1) * size]
-        spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i:03d}")
+        chunk = ranked.where((F.col("_r") > i * size) & (F.col("_r") <= (i + 1) * size)).drop("_r")
+        chunk.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i:03d}")
         files += [os.path.join(f"{folder}/part{i:03d}", f) for f in os.listdir(f"{folder}/part{i:03d}")
                   if f.endswith(".parquet")]
+    ranked.unpersist()
     return files
 
 
@@ -196,3 +201,20 @@ def test_distinct_words_resume_without_repeats(spark, data_root):
     got = spark.read.parquet(f"{work}/out").select("word", "line_id", "pos")
     assert got.count() == got.select("word").distinct().count()
     assert_same_frames(got, word_jobs.distinct_words(spark, data_dir))
+
+
+def test_csv_stream_resumes_without_duplicates(spark, data_root):
+    from emberflow.jobs import outputs
+    from emberflow.sinks import files
+    data_dir = os.path.join(data_root, "sf0.001")
+    readings = spark.read.parquet(os.path.join(data_dir, "readings.parquet")).dropDuplicates(["seq"])
+    work = tempfile.mkdtemp(prefix="csvs-", dir="/tmp")
+    parts = _split_into_files(spark, readings, f"{work}/staged", "seq", 3)
+    live = f"{work}/live"
+    os.makedirs(live)
+    for i, part in enumerate(parts):
+        os.rename(part, f"{live}/part{i:03d}.parquet")
+        stream = _stream(spark, READINGS_SCHEMA, live).select("id", "temp")
+        files.stream_csv(stream, f"{work}/csv", f"{work}/ckpt", trigger=ONCE).awaitTermination()
+    got = files.read_csv(spark, f"{work}/csv", "id STRING, temp DOUBLE")
+    assert_same_frames(got, outputs.write_csv(spark, data_dir))
