@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import mixing, token_files
+from emberflow.llm import language, mixing, quality, secret_scan, token_files
 from emberflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+GOOD_ENOUGH = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, from a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, with its source's target."""
     mixed = mixing.mix_sources(documents(spark, data_dir))
@@ -28,3 +38,29 @@ def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read back where each one lies."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     return token_files.token_index(token_files.write_token_files(documents(spark, data_dir), tokenizer, end_id=2))
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, a digest of the pattern spans, and all spans."""
+    found = secret_scan.find_secrets(documents(spark, data_dir).select("doc_id", "text"))
+    base = secret_scan.joined_spans(*secret_scan.BASE_KINDS)
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
+                        secret_scan.joined_spans(*secret_scan.KINDS).alias("spans"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; the labels of one fold in five are held out from learning."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    learning = fold(5) != 0
+    model = quality.learn(docs.where(learning), table(spark, data_dir, "labels").where(learning))
+    scored = docs.select("doc_id", (~learning).alias("held_out"), quality.quality("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one fold in three is held out from learning."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    model = language.learn(docs.where(fold(3) != 1))
+    found = docs.select("doc_id", (fold(3) == 1).alias("held_out"), language.language("text", model, docs).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
