@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +24,27 @@ from emberflow.llm.storage import map_array, shared_folder, write_arrays
 from emberflow.session import ship_package
 
 MANIFEST = "part int, name string, docs long, ids long"
-WORDS_KEPT = 2_000_000
+WORDS_KEPT = 1_000_000
 
 
 def drops_white_space(spec: dict) -> bool:
-    """Whether a tokenizer file splits texts into matches that cannot span white space.
+    """Whether a tokenizer file splits texts into matches that never hold white space.
 
     Such a tokenizer gives a text the ids of its words, one word after the other, so each
-    distinct word needs to be encoded only once.
+    distinct word needs to be encoded only once. The split pattern is tried on letters, digits
+    and signs with each kind of ASCII white space between them.
     """
     split = spec.get("pre_tokenizer") or {}
     first = (split.get("pretokenizers") or [split])[0]
     normal = spec.get("normalizer") or {}
     known = {"NFC", "Lowercase", "Replace", "Sequence"}
     steps = [normal, *normal.get("normalizers", [])] if normal else []
-    return (first.get("type") == "Split" and first.get("behavior") == "Removed" and bool(first.get("invert"))
-            and r"[^\s" in str(first.get("pattern")) and all(s["type"] in known for s in steps))
+    pattern = (first.get("pattern") or {}).get("Regex")
+    if not pattern or first.get("behavior") != "Removed" or not first.get("invert"):
+        return False
+    probes = [f"{a}{white}{b}" for a in "a1.'_" for b in "a1.'_s" for white in (" ", "  ", *"\t\n\v\f\r")]
+    return all(s["type"] in known for s in steps) and not any(
+        any(c.isspace() for c in match[0]) for probe in probes for match in regex.finditer(pattern, probe))
 
 
 class Encoder:
