@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import language, mixing, quality, secret_scan, token_files
+from emberflow.llm import language, mixing, near_copies, passages, quality, secret_scan, token_files
 from emberflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,3 +64,13 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
     model = language.learn(docs.where(fold(3) != 1))
     found = docs.select("doc_id", (fold(3) == 1).alias("held_out"), language.language("text", model, docs).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages that other documents have too, and where those passages lie."""
+    return passages.repeated_passages(documents(spark, data_dir))
+
+
+def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies and how many documents are similar to it."""
+    return near_copies.join_near_copies(documents(spark, data_dir))

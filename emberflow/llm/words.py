@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 2**63, 256, np.uint64)
+_VALUES = np.where(_WHITE, np.uint64(0), _BYTE_VALUES)
+_LOWER_VALUES = _VALUES[_LOWER]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -89,6 +91,17 @@ def _power_table(longest: int) -> np.ndarray:
     return _powers
 
 
+def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of runs of bytes that follow one another without gap or overlap, in order."""
+    length = end - start
+    if not len(length):
+        return np.zeros(0, np.uint64)
+    rank = np.arange(start[0], end[-1], dtype=np.int32) - np.repeat(start.astype(np.int32), length)
+    values = table[data[start[0] : end[-1]]]
+    values *= _power_table(int(length.max()))[rank]
+    return mix(np.add.reduceat(values, start - start[0]))
+
+
 def words(texts: Texts, lower: bool = True) -> Words:
     """Find and hash all words; with `lower`, A to Z count as a to z."""
     inside = np.zeros(len(texts.data) + 2, np.int8)
@@ -103,14 +116,10 @@ def words(texts: Texts, lower: bool = True) -> Words:
     offsets = np.searchsorted(start, texts.offsets)
     if not len(start):
         return Words(start, end, offsets, np.zeros(0, np.uint64))
-    length = end - start
-    of_word = np.flatnonzero(inside[1:-1])
-    firsts = np.cumsum(length) - length
-    rank = np.arange(len(of_word)) - np.repeat(firsts, length)
-    data = texts.data[of_word]
-    values = _BYTE_VALUES[_LOWER[data] if lower else data]
-    values *= _power_table(int(length.max()))[rank]
-    return Words(start, end, offsets, mix(np.add.reduceat(values, firsts)))
+    # White space has the value 0, so a word's run may reach up to the next word.
+    table = _LOWER_VALUES if lower else _VALUES
+    until = np.append(start[1:], end[-1])
+    return Words(start, end, offsets, hash_runs(texts.data, start, until, table))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
