@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import language, mixing, near_copies, passages, quality, secret_scan, token_files
+from emberflow.llm import language, mixing, near_copies, neighbours, passages, quality, secret_scan, token_files
 from emberflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -74,3 +74,8 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its class of near copies and how many documents are similar to it."""
     return near_copies.join_near_copies(documents(spark, data_dir))
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
