@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import language, mixing, near_copies, neighbours, passages, quality, secret_scan, token_files
+from emberflow.llm import language, leaks, mixing, near_copies, neighbours, passages, quality, secret_scan, token_files
 from emberflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +79,8 @@ def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or reworded."""
+    return leaks.find_leaks(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
