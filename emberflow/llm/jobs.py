@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import language, leaks, mixing, near_copies, neighbours, passages, quality, secret_scan, token_files
+from emberflow.llm import (
+    language,
+    language_model,
+    leaks,
+    mixing,
+    near_copies,
+    neighbours,
+    passages,
+    quality,
+    secret_scan,
+    token_files,
+)
 from emberflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +95,13 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or reworded."""
     return leaks.find_leaks(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def score_document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds every document; one fold in seven is held out from learning."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = language_model.learn(docs.where(fold(7) != 2))
+    scored = docs.select("doc_id", (fold(7) == 2).alias("held_out"),
+                         language_model.perplexity_scores("text", model, docs).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+                         "s.base_score", "s.score")
