@@ -56,7 +56,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         self.end_id = end_id
-        self.by_word = drops_white_space(json.loads(spec))
+        parsed = json.loads(spec)
+        self.by_word = drops_white_space(parsed)
+        suffix = parsed["model"].get("end_of_word_suffix")
+        self.ends_match = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends_match[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -97,22 +102,33 @@ class Encoder:
             self.forget()
         new = [w for w in words if w not in self.known]
         if new:
-            lengths, ids = [], []
-            for at in range(0, len(new), 1000):
-                part = new[at : at + 1000]
-                found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-                of = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-                lengths.append(np.bincount(of, minlength=len(part)))
-                ids.append(np.array(found.ids, self.dtype))
-            added = np.concatenate(lengths)
+            # Words of letters alone, first, are one match of the split pattern each.
+            new.sort(key=str.isalpha, reverse=True)
+            found = [self._encode_new(new[at : at + 1000]) for at in range(0, len(new), 1000)]
+            added = np.concatenate([lengths for lengths, _ in found])
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(added) - added))
             self.lengths = np.concatenate((self.lengths, added))
-            self.ids = np.concatenate((self.ids, *ids))
+            self.ids = np.concatenate((self.ids, *(ids for _, ids in found)))
             first = len(self.known) + 1
             self.known.update(zip(new, range(first, first + len(new)), strict=True))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and the ids of all.
+
+        Written as one text, words are encoded faster than as a list. Where the vocabulary marks the end
+        of a match, and there are as many ends as words of letters, the ends tell the words apart.
+        """
+        if words[-1].isalpha():
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(self.ends_match[ids])
+            if len(ends) == len(words):
+                return np.diff(ends, prepend=-1), ids
+        found = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
+        return np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)), np.array(found.ids, self.dtype)
+
+
 _encoders: dict[tuple[int, int], Encoder] = {}
 
 
