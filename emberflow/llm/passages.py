@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberflow.llm.words import hash_runs, slices
-from emberflow.session import ship_package
+from emberflow.session import checkpoint_root, ship_package
 
 WINDOW = 16
 MEAN_GAP = 22
@@ -70,11 +70,13 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     ids count as one document. Null and empty texts have no passages.
     """
     ship_package(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
     chunks = (docs.select(F.col("doc_id").cast("long"), "text")
               .mapInArrow(_chunks, "digest long, doc_id long, start int, end int"))
-    # Both aggregates combine on the map side, so a passage in a third of all documents is no burden.
+    # The aggregate combines on the map side. Written out, its result no longer ties the join below to
+    # the same shuffle, so Spark can split a passage that a third of all documents have over many tasks.
     copied = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("digest", "first"))
+              .where("first < last").select("digest", "first").checkpoint())
     found = chunks.join(copied, "digest").select("doc_id", "start", "end", "first")
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     runs = (found.withColumn("breaks", (F.col("start") > F.coalesce(F.lag("end").over(before), F.lit(-1))).cast("int"))
