@@ -39,6 +39,8 @@ def _parse_one(value, rules: LineRules):
     t3 = rules.edges.sub("", fields[2])
     if not rules.whole.fullmatch(t2) or not rules.decimal.fullmatch(t3):
         return None
+    if len(t2.lstrip("+-0")) > 19:
+        return None
     ts = int(t2)
     if not _INT64_MIN <= ts <= _INT64_MAX:
         return None

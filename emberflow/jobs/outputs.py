@@ -14,7 +14,7 @@ from emberflow.jobs.common import READINGS_CTE, TEMP_TEXT, readings
 from emberflow.operators import aggregates
 from emberflow.operators.upsert import merged_table
 from emberflow.session import scratch_path
-from emberflow.sinks import files, keyvalue, kafka
+from emberflow.sinks import files, kafka
 from emberflow.sources import tables
 
 
@@ -73,11 +73,12 @@ WRITE_KAFKA_CSV_SQL = (f"WITH {READINGS_CTE} SELECT id || ',' || CASE WHEN temp
 
 
 def write_es_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed documents of sensor_1's (id, temp), selected by SQL, appended without ids."""
+    """The typed fields (id, temp) of sensor_1's documents, selected by SQL, appended without ids.
+
+    ``sinks.keyvalue.documents`` turns the rows into JSON, where a NaN is null.
+    """
     readings(spark, data_dir, ["id", "temp"]).createOrReplaceTempView("readings")
-    rows = spark.sql("SELECT id, temp FROM readings WHERE id = 'sensor_1'")
-    docs = keyvalue.documents(rows, ["id", "temp"])
-    return docs.select(F.from_json("doc", "id STRING, temp DOUBLE").alias("d")).select("d.id", "d.temp")
+    return spark.sql("SELECT id, temp FROM readings WHERE id = 'sensor_1'")
 
 
 WRITE_ES_APPEND_SQL = f"WITH {READINGS_CTE} SELECT id, temp FROM r WHERE id = 'sensor_1'"

@@ -42,13 +42,17 @@ def three_field_lines(df: DataFrame, keep: list[str], value: str = "value") -> D
 def json_readings(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """JSON objects read with declared columns ``id STRING`` and ``temp BIGINT``.
 
-    The payload is parsed once into a VARIANT. Records that are not a JSON object are dropped.
+    Records that are not one JSON object and nothing else are dropped. The parser ignores what
+    follows a complete value, so the text is parsed once within an array and once within an object;
+    only a single value is valid in both.
     ``id`` is kept only when it is a JSON string, ``temp`` only when it is a JSON whole number
     that fits 64 bits; decimals, quoted numbers, missing fields and nulls give null. Other
     fields are ignored.
     """
-    v = F.try_parse_json(F.col(value))
-    return (df.select(*keep, v.alias("_v"))
+    within_array = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    within_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
+    return (df.where(within_object.isNotNull())
+            .select(*keep, F.try_variant_get(within_array, "$[0]", "variant").alias("_v"))
             .where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
             .select(*keep,
                     F.when(F.schema_of_variant(F.variant_get("_v", "$.id", "variant")) == "STRING",

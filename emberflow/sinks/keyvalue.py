@@ -36,8 +36,13 @@ def write_hash(fields: DataFrame, client_factory: Callable[[], Any], name: str,
 
 
 def documents(df: DataFrame, columns: list[str], id_col: str | None = None) -> DataFrame:
-    """Documents as JSON text, with an optional document id column ``_id``."""
-    doc = F.to_json(F.struct(*[F.col(c) for c in columns]))
+    """Documents as JSON text, with an optional document id column ``_id``.
+
+    A null stays in the document as null. JSON has no NaN, so a NaN is null too.
+    """
+    numbers = {name for name, kind in df.dtypes if kind in ("double", "float")}
+    fields = [F.when(~F.isnan(c), F.col(c)).alias(c) if c in numbers else F.col(c) for c in columns]
+    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     cols = [doc.alias("doc")] + ([F.col(id_col).alias("_id")] if id_col else [])
     return df.select(*cols)
 

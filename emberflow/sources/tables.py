@@ -65,11 +65,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the same table as a stream: every Parquet file of it that appears is new input."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # The pattern matches a single file as well as a folder of part files.
+    return reader.parquet(f"{table_path(data_dir, name)}*")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

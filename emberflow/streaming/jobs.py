@@ -17,7 +17,8 @@ from emberflow.operators import messages, routing, text
 from emberflow.operators.clean import usable_temp
 from emberflow.operators.upsert import merged_table
 from emberflow.session import ship_package
-from emberflow.streaming.processors import DelayedNotice, NoDropAlert, RunningCount, RunningMax, TempJump
+from emberflow.sinks.console import print_stream
+from emberflow.streaming.processors import DelayedNotice, FirstSeen, NoDropAlert, RunningCount, RunningMax, TempJump
 
 
 def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
@@ -58,7 +59,9 @@ def drain(query: StreamingQuery, timeout_s: float = 600.0) -> None:
     """
     deadline = time.monotonic() + timeout_s
     try:
-        while time.monotonic() < deadline and query.isActive:
+        while query.isActive:
+            if time.monotonic() >= deadline:
+                raise TimeoutError(f"the query still had input after {timeout_s} seconds")
             error = query.exception()
             if error is not None:
                 raise error
@@ -81,24 +84,34 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def each_once(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop redelivered copies of rows, however late they come.
+
+    The identities of all rows stay in the state store, on disk. A watermark would bound them, but
+    would also drop rows of a source that lags behind the others.
+    """
+    return rows.dropDuplicates(identity)
+
+
 def ingest_sensor_lines(log: DataFrame, table: str, quarantine: str, checkpoint: str,
-                        redelivery_window: str = "1 hour", trigger: dict | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append parsed readings of a sensor topic to ``table``, invalid lines to ``quarantine``.
 
     ``log`` has the Kafka source's columns (partition, offset, timestamp, value). Redelivered
-    copies of a message within ``redelivery_window`` of log time are dropped by keyed state.
+    copies of a message are dropped by keyed state, and no message is too late to be kept.
     Each micro-batch writes its own folder, overwritten if the batch is replayed after a failure,
     and the source offsets commit with the checkpoint: every message lands exactly once.
     """
-    once = (log.select("partition", "offset", "timestamp", "value")
-            .withWatermark("timestamp", redelivery_window)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    once = each_once(log.select("partition", "offset", "value"), messages.IDENTITY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = messages.split_valid(batch, messages.IDENTITY)
-        good.write.mode("overwrite").parquet(batch_folder(table, batch_id))
-        bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        batch = batch.persist()
+        try:
+            good, bad = messages.split_valid(batch, messages.IDENTITY)
+            good.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+            bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        finally:
+            batch.unpersist()
 
     return _start(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
 
@@ -118,7 +131,8 @@ def route_sensor_lines(log: DataFrame, high: str, low: str, quarantine: str, che
         finally:
             batch.unpersist()
 
-    return _start(log.select("partition", "offset", "value"), checkpoint, sink=write, trigger=trigger)
+    once = each_once(log.select("partition", "offset", "value"), messages.IDENTITY)
+    return _start(once, checkpoint, sink=write, trigger=trigger)
 
 
 def deliver_side_output(readings: DataFrame, main: str, low: str, checkpoint: str,
@@ -130,23 +144,21 @@ def deliver_side_output(readings: DataFrame, main: str, low: str, checkpoint: st
             "low": lambda d: d.select("seq", "id").write.mode("overwrite").parquet(batch_folder(low, batch_id)),
         })
 
-    return _start(readings, checkpoint, sink=write, trigger=trigger)
+    return _start(each_once(readings, ["seq"]), checkpoint, sink=write, trigger=trigger)
 
 
 def running_word_counts(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                        trigger: dict | None = None, ttl_ms: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None) -> StreamingQuery:
     """Per token: the updated count of its word, kept in state across batches and restarts.
 
-    ``lines`` carries ``line_id`` (arrival order) and ``value``. With ``ttl_ms`` a word unseen
-    for that long is forgotten (bounded state); expiry runs on processing time, so such a
-    query keeps running after its input is drained and is ended with :func:`drain`.
+    ``lines`` carries ``line_id`` (arrival order) and ``value``.
     """
     ship_package(lines.sparkSession)
     words = text.tokenize(lines, ["line_id"])
     counted = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(["line_id", "pos"], ["line_id", "pos", "word"], ttl_ms=ttl_ms),
+        statefulProcessor=RunningCount(["line_id", "pos"], ["line_id", "pos", "word"]),
         outputStructType="line_id LONG, pos INT, word STRING, ct LONG",
-        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None")
+        outputMode="Append", timeMode="None")
     return _start(counted, checkpoint, sink=sink, trigger=trigger)
 
 
@@ -158,7 +170,7 @@ def running_readings(readings: DataFrame, checkpoint: str, sink: Callable[[DataF
     (seq, id, last_temp, temp).
     """
     ship_package(readings.sparkSession)
-    rows = readings.where(F.col("id").isNotNull())
+    rows = each_once(readings, ["seq"]).where(F.col("id").isNotNull())
     if operator == "count":
         out = rows.select("seq", "id").groupBy("id").transformWithStateInPandas(
             RunningCount(["seq"], ["seq", "id"], name="n"), "seq LONG, id STRING, n LONG", "Append", "None")
@@ -178,7 +190,7 @@ def no_drop_alerts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFra
                    delay_ms: int = 5000, trigger: dict | None = None) -> StreamingQuery:
     """Alerts when a sensor's temperature has not dropped for ``delay_ms``; timers in state."""
     ship_package(readings.sparkSession)
-    rows = (readings.where(F.col("id").isNotNull() & usable_temp())
+    rows = (each_once(readings, ["seq"]).where(F.col("id").isNotNull() & usable_temp())
             .select("seq", "id", "temp", F.unix_micros("arrived").alias("arrived_us")))
     out = rows.groupBy("id").transformWithStateInPandas(
         NoDropAlert(delay_ms), "id STRING, alert_us LONG", "Append", "ProcessingTime")
@@ -187,9 +199,12 @@ def no_drop_alerts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFra
 
 def distinct_words(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                    trigger: dict | None = None) -> StreamingQuery:
-    """Each word passed once, the first time it is seen; the seen-set is global state."""
-    words = text.tokenize(lines, ["line_id"]).dropDuplicates(["word"])
-    return _start(words.select("word", "line_id", "pos"), checkpoint, sink=sink, trigger=trigger)
+    """Each word passed once, with its first occurrence; the seen-set is global state."""
+    ship_package(lines.sparkSession)
+    words = text.tokenize(lines, ["line_id"]).select("word", "line_id", "pos")
+    first = words.groupBy("word").transformWithStateInPandas(
+        FirstSeen(["line_id", "pos"]), "word STRING, line_id LONG, pos INT", "Append", "None")
+    return _start(first, checkpoint, sink=sink, trigger=trigger)
 
 
 def upsert_batches(changes: DataFrame, table: str, keys: list[str], checkpoint: str,
@@ -276,17 +291,15 @@ def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str
     lines = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
     words = text.tokenize(lines, [])
     counts = words.groupBy("word").count()
-    writer = counts.writeStream.format("console").outputMode("update")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+    return print_stream(counts, output_mode="update", checkpoint=checkpoint)
 
 
 def delayed_notices(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                     delay_ms: int = 5000, trigger: dict | None = None) -> StreamingQuery:
     """Each reading's id at once and a notice ``delay_ms`` of processing time later (timers in state)."""
     ship_package(readings.sparkSession)
-    rows = readings.where(F.col("id").isNotNull()).select("seq", "id", F.unix_micros("arrived").alias("arrived_us"))
+    rows = (each_once(readings, ["seq"]).where(F.col("id").isNotNull())
+            .select("seq", "id", F.unix_micros("arrived").alias("arrived_us")))
     out = rows.groupBy("id").transformWithStateInPandas(
         DelayedNotice(delay_ms), "id STRING, kind STRING, at_us LONG", "Append", "ProcessingTime")
     return _start(out, checkpoint, sink=sink, trigger=trigger)
@@ -301,7 +314,7 @@ def upsert_count_documents(readings: DataFrame, checkpoint: str, client_factory,
     """
     from emberflow.sinks import keyvalue
 
-    counts = readings.where(F.col("id").isNotNull()).groupBy("id", "ts").agg(F.count(F.lit(1)).alias("ct"))
+    counts = each_once(readings, ["seq"]).where(F.col("id").isNotNull()).groupBy("id", "ts").agg(F.count(F.lit(1)).alias("ct"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         doc_id = F.concat(F.col("id"), F.lit("_"), F.coalesce(F.col("ts").cast("string"), F.lit("null")))

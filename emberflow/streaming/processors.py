@@ -21,17 +21,13 @@ def _rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 
 class RunningCount(StatefulProcessor):
-    """Numbers each key's rows 1, 2, 3, ... across micro-batches (column ``name``).
+    """Numbers each key's rows 1, 2, 3, ... across micro-batches (column ``name``)."""
 
-    State is kept for every key for ever unless ``ttl_ms`` is given: then a key not seen for
-    that long (processing time) starts again from 1.
-    """
-
-    def __init__(self, order: list[str], columns: list[str], name: str = "ct", ttl_ms: int | None = None):
-        self.order, self.columns, self.name, self.ttl_ms = order, columns, name, ttl_ms
+    def __init__(self, order: list[str], columns: list[str], name: str = "ct"):
+        self.order, self.columns, self.name = order, columns, name
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n LONG", self.ttl_ms)
+        self.count = handle.getValueState("count", "n LONG")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
@@ -44,6 +40,29 @@ class RunningCount(StatefulProcessor):
         pass
 
 
+class FirstSeen(StatefulProcessor):
+    """Passes each key's first row in ``order`` of the first micro-batch that has the key."""
+
+    def __init__(self, order: list[str]):
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen BOOLEAN")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if self.seen.exists():
+            return
+        first = None
+        for frame in rows:
+            part = frame if first is None else pd.concat([first, frame])
+            first = part.sort_values(self.order).head(1)
+        self.seen.update((True,))
+        yield first
+
+    def close(self) -> None:
+        pass
+
+
 class RunningMax(StatefulProcessor):
     """Per key: highest temp so far with the key's first timestamp, one row per input row."""
 

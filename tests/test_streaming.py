@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -139,14 +140,22 @@ def test_timer_processors_match_batch(spark, data_root):
     assert_same_frames(got, sensor_jobs.no_drop_alert(spark, data_dir))
 
 
-def test_running_word_count_with_state_expiry(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    work = tempfile.mkdtemp(prefix="ttl-", dir="/tmp")
-    lines = (spark.readStream.schema(TEXT_LINES_SCHEMA).option("pathGlobFilter", "text_lines.parquet")
-             .parquet(data_dir))
-    jobs.drain(jobs.running_word_counts(lines, f"{work}/ckpt", _collector(f"{work}/out"), ttl_ms=3_600_000))
-    got = spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "ct")
-    assert_same_frames(got, word_jobs.running_word_count(spark, data_dir))
+def test_ingest_keeps_lagging_messages_and_drops_late_copies(spark):
+    """A partition three hours behind, and a copy in a later batch, from a table stored as a folder."""
+    from emberflow.sources.tables import stream_table
+    work = tempfile.mkdtemp(prefix="lag-", dir="/tmp")
+    ddl = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
+    new, old = datetime(2024, 5, 1, 12), datetime(2024, 5, 1, 9)
+    batches = [[("sensor", 0, i, new, None, f"sensor_1,{i},20.5") for i in range(5)],
+               [("sensor", 1, i, old, None, f"sensor_2,{i},20.5") for i in range(5)]
+               + [("sensor", 0, 0, new, None, "sensor_1,0,20.5"), ("sensor", 1, 9, old, None, "bad")]]
+    for rows in batches:
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{work}/kafka_messages.parquet")
+        jobs.ingest_sensor_lines(stream_table(spark, work, "kafka_messages"), f"{work}/good", f"{work}/bad", f"{work}/ckpt",
+                                 trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(f"{work}/good").select("partition", "offset").collect()
+    assert sorted(map(tuple, got)) == [(p, i) for p in (0, 1) for i in range(5)]
+    assert [r.value for r in spark.read.parquet(f"{work}/bad").collect()] == ["bad"]
 
 
 def test_name_upserts_from_the_log_across_restarts(spark, data_root):
