@@ -63,7 +63,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     """Find passages of `docs` (doc_id, text) that other documents have too.
 
     Returns one row for each document with such a passage: doc_id; `passages`, an array of start, end
-    (in UTF-8 bytes) and first_doc_id, the smallest id that has the passage's first chunk; and
+    (in UTF-8 bytes) and first_doc_id, the smallest id that has any part of the passage; and
     `repeated_bytes`. Only runs of copied chunks of `least_bytes` or more count, so short phrases and
     chance collisions of the 64-bit digests do not. Up to one chunk at either end of a copied passage
     stays outside its run. A passage that repeats only within one document is none; rows with equal
@@ -79,10 +79,12 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
               .where("first < last").select("digest", "first").checkpoint())
     found = chunks.join(copied, "digest").select("doc_id", "start", "end", "first")
     before = Window.partitionBy("doc_id").orderBy("start", "end")
-    runs = (found.withColumn("breaks", (F.col("start") > F.coalesce(F.lag("end").over(before), F.lit(-1))).cast("int"))
-            .withColumn("run", F.sum("breaks").over(before)))
+    # A run also ends where the document goes over from passages that it had first to copied ones.
+    follows = (F.col("start") <= F.lag("end").over(before)) & (F.col("copy") == F.lag("copy").over(before))
+    runs = (found.withColumn("copy", F.col("first") < F.col("doc_id"))
+            .withColumn("breaks", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("breaks").over(before)))
     spans = (runs.groupBy("doc_id", "run")
-             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first", "start").alias("first_doc_id"))
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
              .where(F.col("end") - F.col("start") >= least_bytes))
     return (spans.groupBy("doc_id")
             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("passages"),

@@ -81,17 +81,19 @@ def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None,
     return theta[:-1], float(theta[-1])
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float = 0.3) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float = 0.5) -> float:
     """Share of good texts among the unlabelled, from scores of both samples.
 
     Above any score, the unlabelled hold at least the prior times the share of positives there, with
     equality where no bad text scores as high. The smallest ratio over all scores that at least
-    `least_share` of the positives reach is thus an estimate of the prior.
+    `least_share` of the positives reach is thus an estimate of the prior. The sampling error is taken
+    off: with too high a prior, the non-negative risk would count bad texts among the good ones.
     """
     at = np.quantile(positive, np.linspace(0, 1 - least_share, 50))
     above_p = 1 - np.searchsorted(np.sort(positive), at) / len(positive)
     above_u = 1 - np.searchsorted(np.sort(unlabelled), at) / len(unlabelled)
-    return float(np.clip((above_u / above_p).min(), 0.05, 0.99))
+    error = np.sqrt(1 / len(positive) + 1 / len(unlabelled))
+    return float(np.clip((above_u / above_p).min() - error, 0.05, 0.99))
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400, rate: float = 0.05,
@@ -106,8 +108,9 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400, rate: fl
     decay = decay / len(positive)
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-2
     p, u = (positive - mean) / scale, (unlabelled - mean) / scale
-    weights, bias = _descend(p, u, None, steps // 2, rate, decay)
-    prior = estimate_prior(p @ weights + bias, u @ weights + bias)
+    # Texts that the first model has seen would look more different from each other than they are.
+    weights, bias = _descend(p[::2], u[::2], None, steps // 2, rate, 2 * decay)
+    prior = estimate_prior(*((part[1::2] if len(part) > 1 else part) @ weights + bias for part in (p, u)))
     weights, bias = _descend(p, u, prior, steps, rate, decay)
     return Model(mean, scale, weights, bias, prior)
 

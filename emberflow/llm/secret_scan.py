@@ -28,6 +28,7 @@ _STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # Quick tests of a whole column: a text without any of these has no match and no string to judge.
 _MAYBE = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[A-Za-z0-9+/_-]{16}"""
 
+BACKOFF = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 _CODE = np.zeros(128, np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -74,14 +75,16 @@ def log_ratios(samples: DataFrame) -> np.ndarray:
 
     `samples` has `text`, made of `ALPHABET`, and `secret`, true for random strings. All samples are
     counted by Spark; what reaches the driver is one count for each label and pair of characters.
-    Each pair counts once more than it was seen, so that without samples every ratio is near 0.
+    A character after another is also as likely as it is anywhere, with the weight of `BACKOFF` pairs,
+    so that pairs without samples are judged by their characters.
     """
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - 1), lambda i: F.substring("text", i, F.lit(2))))
-    counts = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     usable = samples.where((F.length("text") > 1) & F.col("secret").isNotNull())
     for secret, (a, b), n in usable.select("secret", pair.alias("pair")).groupBy("secret", "pair").count().collect():
         counts[int(secret), _CODE[ord(a)], _CODE[ord(b)]] += n
-    chances = np.log(counts / counts.sum(2, keepdims=True))
+    single = (counts.sum(1, keepdims=True) + 1) / (counts.sum((1, 2), keepdims=True) + len(ALPHABET))
+    chances = np.log((counts + BACKOFF * single) / (counts.sum(2, keepdims=True) + BACKOFF))
     return chances[1] - chances[0]
 
 
