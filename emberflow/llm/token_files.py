@@ -125,7 +125,7 @@ class Encoder:
             ends = np.flatnonzero(self.ends_match[ids])
             if len(ends) == len(words):
                 return np.diff(ends, prepend=-1), ids
-        found = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)), np.array(found.ids, self.dtype)
 
 
