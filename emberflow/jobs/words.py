@@ -15,6 +15,7 @@ from emberflow.operators import aggregates, text, windows
 from emberflow.operators.running import running_count
 from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, Chunking
 from emberflow.sources import tables
+from emberflow.sources.files import read_lines
 
 # DuckDB: tokens of text_lines with line_id, arrived and 0-based position.
 TOKENS_CTE = (
@@ -52,6 +53,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_SQL = f"WITH {TOKENS_CTE} SELECT word, count(*) AS ct FROM tok GROUP BY word"
 
 
+def word_count_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word occurs across all lines of all text files in a folder."""
+    return text.word_count(text.tokenize(read_lines(spark, folder), []))
+
+
 def running_word_count(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per token, in arrival order: how many times its word has arrived so far."""
     words = _tokens(spark, data_dir, ["line_id"])

@@ -51,7 +51,7 @@ class Chunking:
 
     @staticmethod
     def single() -> "Chunking":
-        return Chunking(0, 1, 1)
+        return Chunking(0, 1 << 62, 1)
 
     @staticmethod
     def measure(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
@@ -72,7 +72,7 @@ class Chunking:
         Any ``lo`` and positive width give correct results (the chunk stays a non-decreasing
         function of the column); the statistics only balance the chunks.
         """
-        if lo is None or not n or n <= rows_per_chunk:
+        if lo is None or not n:
             return Chunking.single()
         count = -(-n // rows_per_chunk)
         span = hi - lo + 1
@@ -80,8 +80,6 @@ class Chunking:
         return Chunking(int(lo), int(width), int(-(-span // width)))
 
     def column(self, order_col: str) -> Column:
-        if self.count == 1:
-            return F.lit(0).cast("long")
         return F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
 
@@ -119,22 +117,14 @@ def keyed_scan(df: DataFrame, keys: Iterable[str], order: Iterable[str],
     specs = list(specs)
     sort = [F.col(o).desc() if descending else F.col(o).asc() for o in order]
     upper = Window.currentRow if inclusive else -1
-    chunked = chunking.count > 1
-    base = df.withColumn("_chunk", chunking.column(order[0])) if chunked else df
-    if chunked:
-        # The rows feed both the chunk windows and the chunk summaries; a reliable checkpoint in
-        # the shared checkpoint folder keeps the upstream work (scan, deduplication, earlier
-        # scans) from running twice and survives the loss of executors.
-        checkpoint_root(df.sparkSession)
-        base = base.checkpoint(eager=True)
-    part = [F.col(k) for k in keys] + ([F.col("_chunk")] if chunked else [])
-    window = Window.partitionBy(*part).orderBy(*sort) if part else Window.orderBy(*sort)
-    window = window.rowsBetween(Window.unboundedPreceding, upper)
-    inner_cols = [_AGG[s.kind](s.value).over(window).alias(s.name if not chunked else f"_in_{s.name}")
-                  for s in specs]
-    windowed = base.select("*", *inner_cols)
-    if not chunked:
-        return windowed
+    # The rows feed both the chunk windows and the chunk summaries; a reliable checkpoint in
+    # the shared checkpoint folder keeps the upstream work (scan, deduplication, earlier
+    # scans) from running twice and survives the loss of executors.
+    checkpoint_root(df.sparkSession)
+    base = df.withColumn("_chunk", chunking.column(order[0])).checkpoint(eager=True)
+    window = (Window.partitionBy(*keys, "_chunk").orderBy(*sort)
+              .rowsBetween(Window.unboundedPreceding, upper))
+    windowed = base.select("*", *[_AGG[s.kind](s.value).over(window).alias(f"_in_{s.name}") for s in specs])
 
     totals = base.groupBy(*keys, "_chunk").agg(
         *[_AGG[s.kind](s.value).alias(f"_tot_{s.name}") for s in specs])

@@ -1,4 +1,4 @@
-"""Keyed upserts into a database table through JDBC: staging table, then one MERGE.
+"""Keyed upserts into a database table through JDBC: staging table, then one statement.
 
 The staging write is an ordinary parallel ``write.jdbc``; the merge runs once per batch on the
 driver. Running the same batch twice leaves the same table, which makes it safe inside
@@ -21,6 +21,13 @@ def merge_statement(target: str, staging: str, keys: list[str], columns: list[st
             f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})")
 
 
+def mysql_statement(target: str, staging: str, keys: list[str], columns: list[str]) -> str:
+    """The same for MySQL, which has no MERGE; the target needs a unique index on the keys."""
+    names = ", ".join(columns)
+    updates = ", ".join(f"{c} = VALUES({c})" for c in [c for c in columns if c not in keys] or keys)
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
+
+
 def upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, keys: list[str],
            properties: dict[str, str], staging: str | None = None) -> None:
     """Upsert rows (one per key) into ``table``."""
@@ -36,7 +43,8 @@ def upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, keys: lis
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging, keys, rows.columns))
+        statement = mysql_statement if url.startswith("jdbc:mysql:") else merge_statement
+        stmt.executeUpdate(statement(table, staging, keys, rows.columns))
         stmt.close()
     finally:
         conn.close()

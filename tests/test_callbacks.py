@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,31 @@ def test_window_apply_with_python_function_equals_count(spark):
     assert sorted(r["ct"] for r in by_agg.collect()) == [1, 1, 1, 3]
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_rich_map_closes_its_resource_also_on_failure(spark, tmp_path, fails):
+    ship_package(spark)
+    log = str(tmp_path / "calls")
+
+    def note(word):
+        with open(log, "a") as f:
+            f.write(word + " ")
+
+    def pass_on(batch, resource):
+        if fails:
+            raise ValueError("bad batch")
+        return batch
+
+    df = spark.range(0, 10, 1, 1)
+    out = callbacks.rich_map(df, pass_on, df.schema, setup=lambda: note("open"), teardown=lambda _: note("close"))
+    if fails:
+        with pytest.raises(PySparkException, match="bad batch"):
+            out.collect()
+    else:
+        assert len(out.collect()) == 10
+    with open(log) as f:
+        assert f.read() == "open close "
+
+
 def test_running_reduce_matches_latest_max(spark):
     ship_package(spark)
     df = spark.createDataFrame([(1, "a", 100, 33.0), (2, "a", 101, 35.0), (3, "a", 102, 34.0)],

@@ -88,3 +88,9 @@ def test_merge_statement():
     assert sql == ("MERGE INTO sensor_temp t USING sensor_temp_staging s ON t.id = s.id "
                    "WHEN MATCHED THEN UPDATE SET temp = s.temp "
                    "WHEN NOT MATCHED THEN INSERT (id, temp) VALUES (s.id, s.temp)")
+
+
+def test_mysql_statement_updates_existing_keys():
+    assert jdbc.mysql_statement("sensor_temp", "staged", ["id"], ["id", "temp"]) == (
+        "INSERT INTO sensor_temp (id, temp) SELECT id, temp FROM staged ON DUPLICATE KEY UPDATE temp = VALUES(temp)")
+    assert jdbc.mysql_statement("seen", "staged", ["id"], ["id"]).endswith("ON DUPLICATE KEY UPDATE id = VALUES(id)")
