@@ -13,7 +13,7 @@ from emberflow.functions.format import reading_line
 from emberflow.jobs.common import nan_sql, READINGS_CTE, TEMP_TEXT, readings, seq_chunking
 from emberflow.operators import aggregates, alerts, changelog, routing, running
 from emberflow.operators.clean import above
-from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK
+from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, GLOBAL_ROWS_PER_CHUNK
 
 _HOT = f"temp > 30 AND NOT {nan_sql('temp')}"
 _CLEAN = f"c AS (SELECT * FROM r WHERE id IS NOT NULL AND temp IS NOT NULL AND NOT {nan_sql('temp')})"
@@ -211,7 +211,7 @@ DELAYED_NOTICE_SQL = (f"WITH {READINGS_CTE} SELECT id, 'id' AS kind, arrived AS
                       "FROM r WHERE id IS NOT NULL")
 
 
-def no_drop_alert(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def no_drop_alert(spark: SparkSession, data_dir: str, rows_per_chunk: int = GLOBAL_ROWS_PER_CHUNK) -> DataFrame:
     """Alerts when a sensor's temperature has not dropped for five seconds of processing time."""
     df = readings(spark, data_dir, ["id", "temp", "arrived"], need_id=True, need_number=True)
     return alerts.no_drop_alerts(df, seq_chunking(spark, data_dir, rows_per_chunk))

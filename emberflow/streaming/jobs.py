@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberflow.operators import messages, routing, text
-from emberflow.operators.clean import usable_temp
 from emberflow.operators.upsert import merged_table
 from emberflow.session import ship_package
 from emberflow.sinks.console import print_stream
-from emberflow.streaming.processors import DelayedNotice, FirstSeen, NoDropAlert, RunningCount, RunningMax, TempJump
+from emberflow.streaming.processors import DelayedNotice, FirstSeen, RunningCount
 
 
-def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
-           fmt: str | None = None, path: str | None = None, mode: str = "append",
-           trigger: dict | None = None, name: str | None = None,
-           state_partitions: int | None = None) -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
+                fmt: str | None = None, path: str | None = None, mode: str = "append",
+                trigger: dict | None = None, name: str | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Start a query; ``state_partitions`` sets how many partitions its state is split into.
 
     The number is fixed in the checkpoint at the first start; the session setting is changed
@@ -113,7 +112,7 @@ def ingest_sensor_lines(log: DataFrame, table: str, quarantine: str, checkpoint:
         finally:
             batch.unpersist()
 
-    return _start(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
+    return start_query(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
 
 
 def route_sensor_lines(log: DataFrame, high: str, low: str, quarantine: str, checkpoint: str,
@@ -132,7 +131,7 @@ def route_sensor_lines(log: DataFrame, high: str, low: str, quarantine: str, che
             batch.unpersist()
 
     once = each_once(log.select("partition", "offset", "value"), messages.IDENTITY)
-    return _start(once, checkpoint, sink=write, trigger=trigger)
+    return start_query(once, checkpoint, sink=write, trigger=trigger)
 
 
 def deliver_side_output(readings: DataFrame, main: str, low: str, checkpoint: str,
@@ -144,7 +143,7 @@ def deliver_side_output(readings: DataFrame, main: str, low: str, checkpoint: st
             "low": lambda d: d.select("seq", "id").write.mode("overwrite").parquet(batch_folder(low, batch_id)),
         })
 
-    return _start(each_once(readings, ["seq"]), checkpoint, sink=write, trigger=trigger)
+    return start_query(each_once(readings, ["seq"]), checkpoint, sink=write, trigger=trigger)
 
 
 def running_word_counts(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -159,42 +158,7 @@ def running_word_counts(lines: DataFrame, checkpoint: str, sink: Callable[[DataF
         statefulProcessor=RunningCount(["line_id", "pos"], ["line_id", "pos", "word"]),
         outputStructType="line_id LONG, pos INT, word STRING, ct LONG",
         outputMode="Append", timeMode="None")
-    return _start(counted, checkpoint, sink=sink, trigger=trigger)
-
-
-def running_readings(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                     operator: str = "count", trigger: dict | None = None) -> StreamingQuery:
-    """Running per-sensor operators on a stream of readings, with state restored on restart.
-
-    ``operator``: ``count`` (seq, id, n), ``max`` (seq, id, ts, temp) or ``jump``/``absolute``
-    (seq, id, last_temp, temp).
-    """
-    ship_package(readings.sparkSession)
-    rows = each_once(readings, ["seq"]).where(F.col("id").isNotNull())
-    if operator == "count":
-        out = rows.select("seq", "id").groupBy("id").transformWithStateInPandas(
-            RunningCount(["seq"], ["seq", "id"], name="n"), "seq LONG, id STRING, n LONG", "Append", "None")
-    elif operator == "max":
-        out = rows.where(usable_temp()).select("seq", "id", "ts", "temp").groupBy("id").transformWithStateInPandas(
-            RunningMax(), "seq LONG, id STRING, ts LONG, temp DOUBLE", "Append", "None")
-    elif operator in ("jump", "absolute"):
-        mode = "delta" if operator == "jump" else "absolute"
-        out = rows.where(usable_temp()).select("seq", "id", "temp").groupBy("id").transformWithStateInPandas(
-            TempJump(mode=mode), "seq LONG, id STRING, last_temp DOUBLE, temp DOUBLE", "Append", "None")
-    else:
-        raise ValueError(f"unknown operator {operator!r}")
-    return _start(out, checkpoint, sink=sink, trigger=trigger)
-
-
-def no_drop_alerts(readings: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                   delay_ms: int = 5000, trigger: dict | None = None) -> StreamingQuery:
-    """Alerts when a sensor's temperature has not dropped for ``delay_ms``; timers in state."""
-    ship_package(readings.sparkSession)
-    rows = (each_once(readings, ["seq"]).where(F.col("id").isNotNull() & usable_temp())
-            .select("seq", "id", "temp", F.unix_micros("arrived").alias("arrived_us")))
-    out = rows.groupBy("id").transformWithStateInPandas(
-        NoDropAlert(delay_ms), "id STRING, alert_us LONG", "Append", "ProcessingTime")
-    return _start(out, checkpoint, sink=sink, trigger=trigger)
+    return start_query(counted, checkpoint, sink=sink, trigger=trigger)
 
 
 def distinct_words(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -204,7 +168,7 @@ def distinct_words(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame,
     words = text.tokenize(lines, ["line_id"]).select("word", "line_id", "pos")
     first = words.groupBy("word").transformWithStateInPandas(
         FirstSeen(["line_id", "pos"]), "word STRING, line_id LONG, pos INT", "Append", "None")
-    return _start(first, checkpoint, sink=sink, trigger=trigger)
+    return start_query(first, checkpoint, sink=sink, trigger=trigger)
 
 
 def upsert_batches(changes: DataFrame, table: str, keys: list[str], checkpoint: str,
@@ -221,13 +185,18 @@ def upsert_batches(changes: DataFrame, table: str, keys: list[str], checkpoint:
         current = read_version(spark, table, batch_id - 1) if batch_id > 0 else initial()
         merged_table(current, latest(batch), keys).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
-    return _start(changes, checkpoint, sink=write, trigger=trigger)
+    return start_query(changes, checkpoint, sink=write, trigger=trigger)
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{table}/v={version}")
 
 
+def remove_version(spark: SparkSession, table: str, version: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/v={version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of a table written by :func:`upsert_batches`."""
     jvm = spark.sparkContext._jvm
@@ -259,7 +228,7 @@ def event_window_counts(readings: DataFrame, checkpoint: str, sink: Callable[[Da
     counts = (timed.groupBy("id", win.alias("w")).count()
               .select("id", F.unix_seconds("w.start").alias("window_start"),
                       F.unix_seconds("w.end").alias("window_end"), F.col("count").alias("ct")))
-    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
+    return start_query(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
 
 
 def _seconds(interval: str) -> int:
@@ -280,7 +249,7 @@ def processing_time_word_counts(lines: DataFrame, checkpoint: str, sink: Callabl
     counts = (words.withWatermark("pt", "0 seconds").groupBy("word", win.alias("w")).count()
               .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       F.col("count").alias("ct")))
-    return _start(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
+    return start_query(counts, checkpoint, sink=sink, mode="update", trigger=trigger, state_partitions=state_partitions)
 
 
 def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str | None = None) -> StreamingQuery:
@@ -302,7 +271,7 @@ def delayed_notices(readings: DataFrame, checkpoint: str, sink: Callable[[DataFr
             .select("seq", "id", F.unix_micros("arrived").alias("arrived_us")))
     out = rows.groupBy("id").transformWithStateInPandas(
         DelayedNotice(delay_ms), "id STRING, kind STRING, at_us LONG", "Append", "ProcessingTime")
-    return _start(out, checkpoint, sink=sink, trigger=trigger)
+    return start_query(out, checkpoint, sink=sink, trigger=trigger)
 
 
 def upsert_count_documents(readings: DataFrame, checkpoint: str, client_factory, index: str,
@@ -321,4 +290,4 @@ def upsert_count_documents(readings: DataFrame, checkpoint: str, client_factory,
         docs = keyvalue.documents(batch.withColumn("doc_id", doc_id), ["id", "ts", "ct"], id_col="doc_id")
         keyvalue.bulk_index(docs, client_factory, index)
 
-    return _start(counts, checkpoint, sink=write, mode="update", trigger=trigger)
+    return start_query(counts, checkpoint, sink=write, mode="update", trigger=trigger)

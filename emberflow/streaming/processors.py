@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -63,114 +62,6 @@ class FirstSeen(StatefulProcessor):
         pass
 
 
-class RunningMax(StatefulProcessor):
-    """Per key: highest temp so far with the key's first timestamp, one row per input row."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("first_ts_max", "first_ts LONG, max_temp DOUBLE")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, ["seq"])
-        if self.state.exists():
-            first_ts, best = self.state.get()
-        else:
-            first_ts, best = pdf["ts"].iloc[0], None
-        out = []
-        for temp in pdf["temp"].tolist():
-            best = temp if best is None else max(best, temp)
-            out.append(best)
-        self.state.update((None if pd.isna(first_ts) else int(first_ts), float(best)))
-        yield pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"],
-                            "ts": pd.Series([first_ts] * len(pdf), dtype="Int64"), "temp": out})
-
-    def close(self) -> None:
-        pass
-
-
-class TempJump(StatefulProcessor):
-    """Per key: remember the last temp and emit ``(seq, id, last_temp, temp)`` on a jump."""
-
-    def __init__(self, limit: float = 10.0, mode: str = "delta"):
-        self.limit, self.mode = limit, mode
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last_temp", "temp DOUBLE")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, ["seq"])
-        last = self.last.get()[0] if self.last.exists() else None
-        out = []
-        for seq, id_, temp in zip(pdf["seq"], pdf["id"], pdf["temp"]):
-            if self.mode == "delta":
-                hit = last is not None and abs(temp - last) > self.limit
-            else:
-                hit = abs(temp) > self.limit
-            if hit:
-                out.append((seq, id_, last, temp))
-            last = temp
-        self.last.update((float(last),))
-        yield pd.DataFrame({"seq": np.array([o[0] for o in out], dtype="int64"),
-                            "id": pd.Series([o[1] for o in out], dtype="object"),
-                            "last_temp": np.array([o[2] for o in out], dtype="float64"),
-                            "temp": np.array([o[3] for o in out], dtype="float64")})
-
-    def close(self) -> None:
-        pass
-
-
-def _wake_ms(due_us: int) -> int:
-    """Timers are whole milliseconds; wake at the first millisecond at or after a due time."""
-    return -(-due_us // 1000)
-
-
-class NoDropAlert(StatefulProcessor):
-    """Alert when a key's temp has not dropped for ``delay`` of processing time.
-
-    ``now`` is the row's recorded arrival time in microseconds. A pending timer due at or before
-    a row's arrival fires before the row is handled; timers of keys that go quiet fire from the
-    processing-time timer service, which wakes at the due time rounded up to a millisecond.
-    """
-
-    def __init__(self, delay_ms: int = 5000):
-        self.delay_us = delay_ms * 1000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("last_and_due", "last_temp DOUBLE, due_us LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, ["seq"])
-        last, due = self.state.get() if self.state.exists() else (None, None)
-        fired = []
-        for temp, now in zip(pdf["temp"].tolist(), pdf["arrived_us"].tolist()):
-            if due is not None and due <= now:
-                fired.append(due)
-                self.handle.deleteTimer(_wake_ms(due))
-                due = None
-            if due is None or (last is not None and temp < last):
-                if due is not None:
-                    self.handle.deleteTimer(_wake_ms(due))
-                due = int(now) + self.delay_us
-                self.handle.registerTimer(_wake_ms(due))
-            last = temp
-        self.state.update((float(last), int(due)))
-        yield pd.DataFrame({"id": pd.Series([key[0]] * len(fired), dtype="object"),
-                            "alert_us": np.array(fired, dtype="int64")})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wake = expiredTimerInfo.getExpiryTimeInMs()
-        if self.state.exists():
-            last, due = self.state.get()
-            if due is not None and _wake_ms(due) == wake:
-                self.state.update((last, None))
-                yield pd.DataFrame({"id": [key[0]], "alert_us": np.array([due], dtype="int64")})
-                return
-        yield pd.DataFrame({"id": np.array([], dtype="object"), "alert_us": np.array([], dtype="int64")})
-
-    def close(self) -> None:
-        pass
-
-
 class DelayedNotice(StatefulProcessor):
     """Emit each row's id at once and a notice ``delay`` later; equal timers of a key fire once.
 

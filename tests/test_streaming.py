@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import os
+import random
+import shutil
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from emberflow.jobs import messages as message_jobs
 from emberflow.jobs import sensors as sensor_jobs
 from emberflow.jobs import words as word_jobs
+from emberflow.operators import lateness
 from emberflow.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SCHEMA
-from emberflow.streaming import jobs
+from emberflow.streaming import history, jobs
+from tests import models
 from tests.conftest import assert_same_frames
 
 ONCE = {"availableNow": True}
@@ -83,23 +88,72 @@ def test_ingest_is_exactly_once_across_restarts(spark, data_root):
     assert rejected.count() == message_jobs.reject_bad_lines(spark, data_dir).count()
 
 
-def test_stateful_processors_match_batch(spark, data_root):
+def test_running_operators_match_batch_over_batches_and_a_restart(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     readings = spark.read.parquet(os.path.join(data_dir, "readings.parquet")).dropDuplicates(["seq"])
-    work = tempfile.mkdtemp(prefix="tws-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="running-", dir="/tmp")
     os.makedirs(f"{work}/live")
-    for i, part in enumerate(_split_into_files(spark, readings, f"{work}/staged", "seq", 3)):
-        os.rename(part, f"{work}/live/part{i:03d}.parquet")
-    for operator, batch in [("count", sensor_jobs.stateful_count), ("max", sensor_jobs.running_max),
-                            ("jump", sensor_jobs.temp_jump_alert)]:
-        out = f"{work}/out-{operator}"
-        stream = _stream(spark, READINGS_SCHEMA, f"{work}/live")
-        jobs.running_readings(stream, f"{work}/ckpt-{operator}", _collector(out), operator=operator,
-                              trigger=ONCE).awaitTermination()
-        got = spark.read.parquet(out)
+    parts = _split_into_files(spark, readings, f"{work}/staged", "seq", 3)
+    batch_jobs = {"count": sensor_jobs.stateful_count, "max": sensor_jobs.running_max,
+                  "max_by": sensor_jobs.running_max_by, "latest_max": sensor_jobs.running_latest_max,
+                  "sum": sensor_jobs.running_sum, "jump": sensor_jobs.temp_jump_alert,
+                  "absolute": sensor_jobs.temp_absolute_alert}
+    for run in (parts[:2], parts[2:]):
+        for part in run:
+            shutil.copy(part, f"{work}/live/part{parts.index(part):03d}.parquet")
+        if run == parts[2:]:  # copies of readings that an earlier batch held
+            shutil.copy(parts[0], f"{work}/live/part900.parquet")
+        for operator in batch_jobs:
+            history.running_readings(_stream(spark, READINGS_SCHEMA, f"{work}/live"), f"{work}/ckpt-{operator}",
+                                     _collector(f"{work}/out-{operator}"), operator=operator,
+                                     trigger=ONCE).awaitTermination()
+    for operator, batch in batch_jobs.items():
         want = batch(spark, data_dir)
-        cols = want.columns
-        assert_same_frames(got.select(*cols), want)
+        assert_same_frames(spark.read.parquet(f"{work}/out-{operator}").select(*want.columns), want)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 12])
+def test_no_drop_alerts_do_not_depend_on_batches_or_restarts(spark, parts):
+    rnd, rows, now = random.Random(parts), [], 0.0
+    for seq in range(1, 13):
+        now += rnd.choice([0, 0.5, 2, 3, 6])
+        rows.append((seq, rnd.choice("ab"), now, float(rnd.choice([10, 11, 12]))))
+    start = datetime(2024, 5, 1)
+    data = [(seq, key, 0, temp, start + timedelta(seconds=at)) for seq, key, at, temp in rows]
+    work = tempfile.mkdtemp(prefix="nodrop-", dir="/tmp")
+    os.makedirs(f"{work}/live")
+    for i, part in enumerate(_split_into_files(spark, spark.createDataFrame(data, READINGS_SCHEMA),
+                                               f"{work}/staged", "seq", parts)):
+        os.rename(part, f"{work}/live/part{i:03d}.parquet")
+        if i in (0, parts - 1):  # the second run resumes from the checkpoint
+            history.no_drop_alerts(_stream(spark, READINGS_SCHEMA, f"{work}/live"), f"{work}/ckpt",
+                                   _collector(f"{work}/alerts"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(f"{work}/alerts").select("id", "alert_time").unionByName(
+        history.pending_alerts(spark, f"{work}/ckpt"))
+    got = sorted((r["id"], (r["alert_time"] - start).total_seconds()) for r in got.collect())
+    assert got == models.no_drop_alerts(rows, 5.0)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_late_readings_correct_windows_on_a_stream(spark, parts):
+    spec = lateness.EventWindows(size_ms=5000, delay_ms=2000, lateness_ms=2000)
+    times = [100, 104, 107, 103, 109, 102, 120]
+    rows = spark.createDataFrame([(i + 1, "a", ts, 20.0, datetime(2024, 5, 1)) for i, ts in enumerate(times)],
+                                 READINGS_SCHEMA)
+    work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    os.makedirs(f"{work}/live")
+    for i, part in enumerate(_split_into_files(spark, rows, f"{work}/staged", "seq", parts)):
+        os.rename(part, f"{work}/live/part{i:03d}.parquet")
+        if i in (0, parts - 1):  # the second run resumes from the checkpoint
+            history.window_counts_with_lateness(
+                _stream(spark, READINGS_SCHEMA, f"{work}/live"), f"{work}/ckpt", _collector(f"{work}/main"),
+                _collector(f"{work}/side"), spec, trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(f"{work}/main").drop("batch_id").unionByName(
+        history.open_windows(spark, f"{work}/ckpt", spec))
+    want = [("a", 100, 105, "fire", None, 2), ("a", 100, 105, "late", 4, 3), ("a", 105, 110, "fire", None, 2),
+            ("a", 120, 125, "fire", None, 1)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert [r["seq"] for r in spark.read.parquet(f"{work}/side").collect()] == [6]
 
 
 def test_side_output_delivers_both_outputs(spark, data_root):
@@ -133,11 +187,6 @@ def test_timer_processors_match_batch(spark, data_root):
     millis = F.when(F.col("kind") == "notice", F.date_trunc("millisecond", "at")).otherwise(F.col("at"))
     assert_same_frames(got, want.withColumn("at", millis).distinct().unionByName(
         want.where("kind = 'id'").exceptAll(want.where("kind = 'id'").distinct())))
-    readings = (spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", "readings.parquet")
-                .parquet(data_dir).dropDuplicates(["seq"]))
-    jobs.drain(jobs.no_drop_alerts(readings, f"{work}/ckpt-a", _collector(f"{work}/alerts")))
-    got = spark.read.parquet(f"{work}/alerts").select("id", F.timestamp_micros("alert_us").alias("alert_time"))
-    assert_same_frames(got, sensor_jobs.no_drop_alert(spark, data_dir))
 
 
 def test_ingest_keeps_lagging_messages_and_drops_late_copies(spark):
