@@ -60,3 +60,7 @@ def test_no_drop_job_against_model(spark, data_root, rows_per_chunk):
     rows = [(r["seq"], r["id"], r["arrived"], r["temp"]) for r in src.collect()]
     want = models.no_drop_alerts(rows, dt.timedelta(seconds=5))
     assert got == want
+
+
+def test_no_readings_give_no_alerts(spark):
+    assert _alerts(_frame(spark, []), Chunking.single()) == []
