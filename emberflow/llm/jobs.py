@@ -79,7 +79,7 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with passages that other documents have too, and where those passages lie."""
-    return passages.repeated_passages(documents(spark, data_dir))
+    return passages.repeated_passages(documents(spark, data_dir)).select("doc_id", "passages", "repeated_bytes")
 
 
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
