@@ -1,7 +1,7 @@
 """Similarity join of texts by the Jaccard similarity of their word shingles.
 
-Candidates come from a MinHash LSH forest: each tree sorts texts by a sequence of minimum hashes, and
-texts with a common prefix are candidates. Every candidate pair is then verified on the full sets of
+Candidates come from banded MinHash LSH: each tree hashes the same number of minimum hashes of a text into
+one key, and texts with a common key are candidates. Every candidate pair is then verified on the full sets of
 shingles. Pairs never become rows: each task counts the links of the texts in one bucket.
 """
 
@@ -28,7 +28,7 @@ _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (64, 64), n
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """Shorten the matched prefix from the whole depth until the forest reaches the target recall.
+    """The largest number of minimum hashes in a key, up to `depth`, that reaches the target recall.
 
     Two texts agree on a prefix of length k in one tree with probability similarity ** k; the recall
     is that of a pair just at the similarity that counts, so all closer pairs have a higher one.
