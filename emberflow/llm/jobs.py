@@ -17,6 +17,7 @@ from emberflow.llm import (
     passages,
     quality,
     secret_scan,
+    simhash,
     token_files,
 )
 from emberflow.session import table_path
@@ -87,6 +88,11 @@ def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.join_near_copies(documents(spark, data_dir))
 
 
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of near copies that it leads to."""
+    return simhash.join_by_fingerprint(documents(spark, data_dir))
+
+
 def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
