@@ -1,8 +1,8 @@
 """Language identification by cross-parsing.
 
 A text is cut, from left to right, into the longest pieces that occur in sample text of a language.
-The language that needs the fewest pieces, weighed by how much one piece tells, is the answer (Ziv
-and Merhav, 1993). A suffix automaton of each sample follows a piece one letter at a time.
+The language that needs the fewest pieces for each letter is the answer (Ziv and Merhav, 1993). A suffix
+automaton of each sample follows a piece one letter at a time.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from emberflow.llm.words import Texts, slices
 from emberflow.session import ship_package
 
 UNKNOWN = "und"
-TEXTS_PER_LANGUAGE = 60
-BYTES_PER_TEXT = 1000
+TEXTS_PER_LANGUAGE = 30
 LANE = 512
+OVERLAP = 128
 
 
 def letters(texts: Texts) -> Texts:
@@ -71,7 +71,6 @@ class Model:
     the piece ended before this symbol and a new one began."""
 
     names: list[str]
-    weights: np.ndarray
     codes: np.ndarray
     table: np.ndarray
     starts: np.ndarray
@@ -79,7 +78,8 @@ class Model:
     def pieces(self, texts: Texts) -> np.ndarray:
         """Number of pieces that each text needs in each language.
 
-        Long texts are parsed in stretches side by side, each of which begins a new piece.
+        Long texts are parsed in stretches side by side. Each starts a little earlier, within the one before: by
+        its own first letter its pieces nearly always end where those of a parse from the text's start do.
         """
         texts = letters(texts)
         sizes = np.diff(texts.offsets)
@@ -87,23 +87,24 @@ class Model:
         of = np.repeat(np.arange(len(texts)), lanes)
         rank = np.arange(len(of)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
         begin = texts.offsets[:-1][of] + rank * LANE
-        length = np.minimum(LANE, texts.offsets[1:][of] - begin)
+        lead = np.where(rank > 0, OVERLAP, 0)
+        length = np.minimum(LANE, texts.offsets[1:][of] - begin) + lead
         order = np.argsort(-length, kind="stable")
-        begin, length, of = begin[order], length[order], of[order]
+        begin, lead, length, of, rank = (begin - lead)[order], lead[order], length[order], of[order], rank[order]
         codes = self.codes[texts.data]
         state = np.repeat(self.starts[:, None], len(of), 1)
-        ended = np.ones(state.shape, np.int32)
-        active = np.searchsorted(-length, -np.arange(LANE), "left")
+        ended = np.repeat((rank == 0).astype(np.int32)[None], len(state), 0)
+        active = np.searchsorted(-length, -np.arange(LANE + OVERLAP), "left")
         for step in range(int(length[0]) if len(length) else 0):
             n = active[step]
             entry = self.table[state[:, :n] + codes[begin[:n] + step]]
-            ended[:, :n] += entry & 1
+            ended[:, :n] += entry & (lead[:n] <= step)
             state[:, :n] = entry >> 1
         return np.stack([np.bincount(of, row, len(texts)) for row in ended], 1)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language's index for each text, and how far it is ahead of the second, 0 to 1."""
-        needed = [self.pieces(part) * self.weights for part in slices(pc.utf8_lower(pc.fill_null(column, "")))]
+        needed = [self.pieces(part) for part in slices(pc.utf8_lower(pc.fill_null(column, "")))]
         costs = np.concatenate(needed) if needed else np.zeros((0, len(self.names)))
         best = costs.argmin(1)
         ranked = np.sort(costs, 1)
@@ -121,7 +122,7 @@ def build(samples: dict[str, list[str]]) -> Model:
     # Code 0 stands for all bytes that no sample has: there every piece ends.
     codes = np.zeros(256, np.int32)
     codes[used] = np.arange(1, len(used) + 1)
-    width, base, tables, starts, weights = len(used) + 1, 0, [], [], []
+    width, base, tables, starts = len(used) + 1, 0, [], []
     for name in names:
         moves = suffix_automaton(cleaned[name])
         begin = np.zeros(width, np.int64)
@@ -132,26 +133,25 @@ def build(samples: dict[str, list[str]]) -> Model:
             table[at, codes[list(row)]] = [(to + base) * width * 2 for to in row.values()]
         tables.append(table.ravel())
         starts.append(base * width)
-        # A piece is named by its place in the sample, which takes log2 of the sample's length in bits.
-        weights.append(np.log2(max(2, len(cleaned[name]))))
         base += len(moves)
     dtype = np.int32 if base * width * 2 < 2**31 else np.int64
     table = np.concatenate(tables).astype(dtype) if tables else np.zeros(0, np.int32)
-    return Model(names, np.array(weights), codes, table, np.array(starts, dtype))
-
-
-def learn(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, bytes_per_text: int = BYTES_PER_TEXT) -> Model:
-    """Learn from `docs` (doc_id, text, lang). Each language is sampled: from `texts_per_language`
-    texts, chosen by a hash of their ids, the first `bytes_per_text` characters. Rows with a null
-    text or language teach nothing."""
-    usable = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("_rank", F.row_number().over(by_hash))
-              .where(F.col("_rank") <= texts_per_language).select("doc_id").distinct())
-    rows = (usable.join(F.broadcast(chosen), "doc_id")
-            .select("lang", F.substring("text", 1, bytes_per_text).alias("text"), "doc_id").collect())
+    return Model(names, codes, table, np.array(starts, dtype))
+
+
+def learn(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
+    """Learn from `docs` (text, lang): from `texts_per_language` different whole texts of each language, chosen by a hash.
+
+    Rows with a null text or language teach nothing. A language with only short texts needs many pieces for any
+    text, so it is rarely the answer.
+    """
+    usable = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    by_hash = Window.partitionBy("lang").orderBy("h")
+    chosen = (usable.select("lang", "h").distinct().withColumn("rank", F.row_number().over(by_hash))
+              .where(F.col("rank") <= texts_per_language).select("lang", "h"))
+    rows = usable.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).collect()
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.doc_id, r.text)):
+    for row in sorted(rows, key=lambda r: r.h):
         samples.setdefault(row.lang, []).append(row.text)
     return build(samples)
 

@@ -79,8 +79,8 @@ class Files:
         of = keys >> shift if len(self.names) > 1 else np.zeros(len(keys), np.uint64)
         bounds = np.searchsorted(of, np.arange(len(self.names) + 1, dtype=np.uint64))
         for file, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            held = self.array(file, kind, "<u8")
-            if a < b and len(held):
+            held = self.array(file, kind, "<u8") if a < b else ()
+            if len(held):
                 at = np.minimum(np.searchsorted(held, keys[a:b]), len(held) - 1)
                 yield file, slice(a, b), at, held[at] == keys[a:b]
 
@@ -161,7 +161,7 @@ class Model:
         for file in np.unique(file_of[rank >= 0]):
             mine = np.flatnonzero((file_of == file) & (rank >= 0))
             at = rank[mine] - self.starts[file]
-            kinds = self.followers.array(int(file), "kinds", "<i4").reshape(-1, 4)[at]
+            kinds = self.followers.array(int(file), "kinds", "<i8").reshape(-1, 4)[at]
             given[mine] = kinds[:, :3] @ self.off_pair[1:]
             before = kinds[:, 3]
             chance[mine] += (before - self.off_word[np.minimum(before, 3)]) / max(1, self.n_pairs)
@@ -174,7 +174,7 @@ class Model:
         for _, run, _, known in self.pairs.find(keys, "once"):
             count[run] += known
         for file, run, at, known in self.pairs.find(keys, "more"):
-            count[run] += np.where(known, self.pairs.array(file, "count", "<i4")[at], 0)
+            count[run] += np.where(known, self.pairs.array(file, "count", "<i8")[at], 0)
         return count[back]
 
     def score(self, texts: Texts) -> tuple[np.ndarray, ...]:
@@ -220,7 +220,7 @@ def _pair_arrays(_file: int, rows: list[np.ndarray]):
     keys, counts = summed(rows[0].view(np.uint64), rows[1])
     once = counts == 1
     of_counts = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-    return ({"once": keys[once], "more": keys[~once], "count": counts[~once].astype("<i4")}, len(keys), of_counts)
+    return ({"once": keys[once], "more": keys[~once], "count": counts[~once].astype("<i8")}, len(keys), of_counts)
 
 
 def learn(texts: DataFrame) -> Model:
@@ -228,8 +228,8 @@ def learn(texts: DataFrame) -> Model:
 
     Three jobs: words are counted and ranked by hash; pairs of ranks are counted; each word gets the
     numbers of different words after and before it. Every task combines what it has counted before the
-    shuffle, so frequent words cost one row for each batch. A null text is an empty one. At most 2 ** 32
-    different words can be ranked.
+    shuffle, so frequent words cost one row for each batch. A null text is an empty one. Without any text every
+    word is new, and each text has probability 1. At most 2 ** 32 different words can be ranked.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -261,10 +261,10 @@ def learn(texts: DataFrame) -> Model:
                 before[offsets[:-1]] = rank[-1]
                 parts.append(np.unique(mix(_pair(before, rank)), return_counts=True))
             keys, counts = summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     files = _powers_of_two(size // 10)
-    pair_files, of_pairs = _write_files(_dealt(texts.mapInArrow(count_pairs, "key long, n int"), "key", files),
+    pair_files, of_pairs = _write_files(_dealt(texts.mapInArrow(count_pairs, "key long, n long"), "key", files),
                                         files, folder, _pair_arrays, 4)
 
     def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +272,7 @@ def learn(texts: DataFrame) -> Model:
             for file in batch.column(0).to_pylist():
                 keys = unmix(np.concatenate((pair_files.array(file, "once", "<u8"), pair_files.array(file, "more", "<u8"))))
                 counts = np.ones(len(keys), np.int64)
-                more = pair_files.array(file, "count", "<i4")
+                more = pair_files.array(file, "count", "<i8")
                 counts[len(counts) - len(more) :] = more
                 # Four small numbers in one: different words after this one seen once, twice, more often, and before it.
                 kind = np.minimum(counts, 3) - 1
@@ -280,23 +280,24 @@ def learn(texts: DataFrame) -> Model:
                 ranks = np.concatenate((before, word)).astype(np.int64)
                 kinds = np.concatenate((kind, np.full(len(word), 3)))
                 both, n = np.unique(ranks * 4 + kinds, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(both), pa.array(n.astype(np.int32))], ["place", "n"])
+                to = np.searchsorted(starts, both // 4, "right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(both), pa.array(n), pa.array(to.astype(np.int32))], ["place", "n", "to"])
 
     ends = np.append(starts[1:], n_words)
 
     def kind_arrays(file: int, rows: list[np.ndarray]):
-        kinds = np.bincount(rows[0] - starts[file] * 4, rows[1], int(ends[file] - starts[file]) * 4).astype("<i4")
+        kinds = np.bincount(rows[0] - starts[file] * 4, rows[1], int(ends[file] - starts[file]) * 4).astype("<i8")
         before = kinds.reshape(-1, 4)[:, 3]
         of_counts = np.bincount(np.minimum(before, 5), minlength=6)
         return {"kinds": kinds}, len(before), [*of_counts[1:5], (before >= 3).sum()]
 
     every = spark.range(len(pair_files.names), numPartitions=len(pair_files.names))
-    kinds = every.mapInArrow(count_kinds, "place long, n int")
-    file_of = sum((F.when(F.col("place") >= int(s) * 4, 1).otherwise(0) for s in starts[1:]), F.lit(0)).cast("int")
-    followers, of_words = _write_files(kinds.repartitionById(len(starts), file_of), len(starts), folder, kind_arrays, 5)
+    kinds = every.mapInArrow(count_kinds, "place long, n long, to int")
+    followers, of_words = _write_files(kinds.repartitionById(len(starts), "to"), len(starts), folder, kind_arrays, 5)
     off_pair, off_word = discounts(of_pairs), discounts(of_words[:4])
     n_pairs = int(pair_files.sizes.sum())
-    spared = float(off_word[1:] @ [of_words[0], of_words[1], of_words[4]]) / max(1, n_pairs)
+    # Without pairs all the mass is spared for new words.
+    spared = float(off_word[1:] @ [of_words[0], of_words[1], of_words[4]]) / n_pairs if n_pairs else 1.0
     return Model(word_files, pair_files, followers, starts, int(n_tokens), n_words, n_pairs, off_pair, off_word, spared)
 
 

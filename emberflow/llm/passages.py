@@ -146,6 +146,7 @@ def drop_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
     ship_package(docs.sparkSession)
-    gone = passages.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    return (docs.join(gone, docs["doc_id"] == gone["_id"], "left")
-            .withColumn("text", F.arrow_udf(cut, "string")(docs["text"], F.col("_copies"))).select(*docs.columns))
+    gone = passages.select("doc_id", "copies")
+    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
+    text = F.arrow_udf(cut, "string")(F.col("row.text"), F.col("copies"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

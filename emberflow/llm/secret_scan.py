@@ -137,10 +137,10 @@ def find_secrets(docs: DataFrame, text_column: str = "text", least_ratio: float
     scan = F.arrow_udf(_scan, FOUND)
     others = [c for c in docs.columns if c not in (*KINDS, text_column)]
     # The texts are read once; what follows works on the spans and strings found.
-    found = docs.select(*others, scan(F.col(text_column)).alias("_found")).checkpoint()
-    strings = found.select(F.explode("_found.strings").alias("s")).select("s.*")
+    found = docs.select(F.struct(*others).alias("row"), scan(F.col(text_column)).alias("found")).checkpoint()
+    strings = found.select(F.explode("found.strings").alias("s")).select("s.*")
     label = F.when(F.col("secret"), True).when(~F.col("text").rlike("[0-9]"), False)
     ratios = log_ratios(strings.select("text", label.alias("secret")))
     judge = F.arrow_udf(_judge(ratios, least_ratio), "array<struct<start:int,end:int>>")
-    return found.select(*others, *[F.col(f"_found.{k}").alias(k) for k in BASE_KINDS],
-                        judge(F.col("_found.strings")).alias("random"))
+    return found.select("row.*", *[F.col(f"found.{k}").alias(k) for k in BASE_KINDS],
+                        judge(F.col("found.strings")).alias("random"))

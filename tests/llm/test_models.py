@@ -64,6 +64,13 @@ def test_model_is_a_distribution_and_counts_exactly(spark):
     assert math.isclose(total, 1, rel_tol=1e-9)
 
 
+def test_model_without_texts_gives_finite_scores(spark):
+    docs = spark.createDataFrame([("a b",), (None,)], "text string")
+    model = language_model.learn(docs.limit(0))
+    rows = docs.select(language_model.perplexity_scores("text", model, docs).alias("s")).select("s.*").collect()
+    assert all(math.isfinite(r.score) and math.isfinite(r.base_score) and r.n_known == 0 for r in rows)
+
+
 def test_mixing_of_hashes_can_be_undone():
     values = np.random.default_rng(1).integers(0, 2**63, 1000, np.uint64)
     assert (language_model.unmix(mix(values)) == values).all()
