@@ -6,14 +6,18 @@ is ``seq``; ids match as exact text.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.format import reading_line
-from emberflow.jobs.common import nan_sql, READINGS_CTE, TEMP_TEXT, readings, seq_chunking
+from emberflow.jobs.common import nan_sql, READINGS_CTE, TEMP_TEXT, readings, seq_chunking, seq_chunkings
 from emberflow.operators import aggregates, alerts, changelog, routing, running
 from emberflow.operators.clean import above
 from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, GLOBAL_ROWS_PER_CHUNK
+from emberflow.session import scratch_path
+from emberflow.sinks.console import print_rows
 
 _HOT = f"temp > 30 AND NOT {nan_sql('temp')}"
 _CLEAN = f"c AS (SELECT * FROM r WHERE id IS NOT NULL AND temp IS NOT NULL AND NOT {nan_sql('temp')})"
@@ -46,10 +50,12 @@ FORMAT_READINGS_SQL = (f"WITH {READINGS_CTE} SELECT seq, coalesce(id, 'null') ||
                        f"coalesce(CAST(ts AS VARCHAR), 'null') || ',' || ({TEMP_TEXT}) AS line FROM r")
 
 
-def split_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings tagged ``high`` above 30 degrees, else ``low``."""
-    df = readings(spark, data_dir, ["id", "ts", "temp"], need_temp=True)
-    return routing.tag_high_low(df)
+def split_select(spark: SparkSession, data_dir: str, printed: tuple[str, ...] = ()) -> DataFrame:
+    """Readings tagged ``high`` above 30 degrees, else ``low``; the ``printed`` branches are printed with their label."""
+    tagged = routing.tag_high_low(readings(spark, data_dir, ["id", "ts", "temp"], need_temp=True))
+    for label in printed:
+        print_rows(routing.select_tags(tagged, [label]), label)
+    return tagged
 
 
 SPLIT_SELECT_SQL = (f"WITH {READINGS_CTE} SELECT seq, id, ts, temp, CASE WHEN {_HOT} THEN 'high' "
@@ -215,3 +221,34 @@ def no_drop_alert(spark: SparkSession, data_dir: str, rows_per_chunk: int = GLOB
     """Alerts when a sensor's temperature has not dropped for five seconds of processing time."""
     df = readings(spark, data_dir, ["id", "temp", "arrived"], need_id=True, need_number=True)
     return alerts.no_drop_alerts(df, seq_chunking(spark, data_dir, rows_per_chunk))
+
+
+def alert_branches(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                   printed: tuple[str, ...] = ()) -> DataFrame:
+    """Each reading once for every alert tag it carries: high or low, jump, late.
+
+    Every tag's readings are delivered to a folder of their own from one read; the result is read from there. The
+    ``printed`` branches are also printed with their label.
+    """
+    df = readings(spark, data_dir, ["id", "ts", "temp"], need_id=True, need_ts=True, need_number=True)
+    per_key, overall = seq_chunkings(spark, data_dir, rows_per_chunk, min(rows_per_chunk, GLOBAL_ROWS_PER_CHUNK))
+    folder = scratch_path(spark, "branches")
+
+    def deliver(tag: str) -> Callable[[DataFrame], None]:
+        def write(branch: DataFrame) -> None:
+            branch.write.parquet(f"{folder}/tag={tag}")
+            if tag in printed:
+                print_rows(branch, tag)
+        return write
+
+    tagged = routing.one_row_per_tag(alerts.with_alert_tags(df, per_key, overall))
+    routing.deliver_outputs(tagged, {tag: deliver(tag) for tag in ("high", "low", "jump", "late")}, column="tag")
+    return spark.read.parquet(folder).select("seq", "tag", "id", "ts", "temp")
+
+
+ALERT_BRANCHES_SQL = (
+    f"WITH {READINGS_CTE}, k AS (SELECT seq, id, ts, temp, lag(temp) OVER (PARTITION BY id ORDER BY seq) AS was, max(ts) OVER "
+    "(ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM r WHERE id IS NOT NULL AND ts IS NOT NULL "
+    f"AND temp IS NOT NULL AND NOT {nan_sql('temp')}), t AS (SELECT seq, unnest([CASE WHEN temp > 30 THEN 'high' ELSE 'low' END, "
+    "CASE WHEN abs(temp - was) > 10 THEN 'jump' END, CASE WHEN ts < latest - 2 THEN 'late' END]) AS tag, id, ts, temp FROM k) "
+    "SELECT * FROM t WHERE tag IS NOT NULL")

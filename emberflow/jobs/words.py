@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emberflow.operators import aggregates, text, windows
 from emberflow.operators.running import running_count
 from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, Chunking
+from emberflow.sinks.console import print_rows
 from emberflow.sources import tables
 from emberflow.sources.files import read_lines
 
@@ -167,3 +168,22 @@ def sliding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_APPLY_SQL = (f"WITH {TOKENS_CTE}, {_SLIDES} SELECT s AS window_start, s + INTERVAL 30 SECOND AS window_end, "
                      "count(*) AS ct FROM x GROUP BY word, s")
+
+
+def text_file_report(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                     printed: bool = False) -> DataFrame:
+    """Lines, tokens, different words and most frequent word of every file, and the file it copies."""
+    report = text.file_report(tables.text_lines(spark, data_dir), _chunking(spark, data_dir, rows_per_chunk))
+    if printed:
+        print_rows(report)
+    return report
+
+
+TEXT_FILE_REPORT_SQL = (
+    f"WITH {TOKENS_CTE}, c AS (SELECT path, word, count(*) AS ct FROM tok JOIN text_lines USING (line_id) GROUP BY ALL), "
+    "g AS (SELECT path, CAST(sum(ct) AS BIGINT) AS tokens, count(*) AS words, first(word ORDER BY ct DESC, word) AS top_word, "
+    "max(ct) AS top_ct FROM c GROUP BY path), f AS (SELECT path, count(*) AS lines, min(line_id) AS f, "
+    "list(value ORDER BY line_id) AS content FROM text_lines GROUP BY path), "
+    "o AS (SELECT *, first_value(path) OVER (PARTITION BY content ORDER BY f) AS original FROM f) "
+    "SELECT path, lines, coalesce(tokens, 0) AS tokens, coalesce(words, 0) AS words, top_word, coalesce(top_ct, 0) AS top_ct, "
+    "CASE WHEN original <> path THEN original END AS copy_of FROM o LEFT JOIN g USING (path)")

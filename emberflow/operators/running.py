@@ -6,9 +6,10 @@ a large share of the input is split across tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberflow.operators.clean import above
 from emberflow.plans.scan import Chunking, Running, keyed_scan
 
 
@@ -55,6 +56,20 @@ def with_previous(df: DataFrame, chunking: Chunking, value: str, key: str = "id"
     return out.withColumn(name, F.col("_prev.v")).drop("_prev")
 
 
+def side_totals(df: DataFrame, chunking: Chunking, key: str = "id", order: str = "seq") -> DataFrame:
+    """How many keys are high and how many low, each time a key appears or changes sides (NaN is low)."""
+    tagged = df.withColumn("status", F.when(above("temp", 30.0), "high").otherwise("low"))
+    known = with_previous(tagged, chunking, "status", key, order, name="before")
+    changes = known.where(~F.col("status").eqNullSafe(F.col("before"))).select(order, key, "status", "before")
+
+    def change(side: str) -> Column:
+        return ((F.col("status") == side).cast("long")
+                - F.coalesce(F.col("before") == side, F.lit(False)).cast("long"))
+
+    out = keyed_scan(changes, [], [order], [Running(side, "sum", change(side)) for side in ("high", "low")], chunking)
+    return out.select(order, key, "status", "high", "low")
+
+
 def temp_jump_alerts(df: DataFrame, chunking: Chunking, limit: float = 10.0, mode: str = "delta",
                      key: str = "id", order: str = "seq") -> DataFrame:
     """Alerts on temperature changes, with the previous temperature of the sensor.

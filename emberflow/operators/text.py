@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import with_split
+from emberflow.operators.running import running_count
+from emberflow.plans.scan import Chunking
 
 
 def tokenize(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -17,3 +19,25 @@ def tokenize(lines: DataFrame, keep: list[str], value: str = "value") -> DataFra
 def word_count(words: DataFrame, word: str = "word") -> DataFrame:
     """How often each word occurs: a two-phase aggregate, so frequent words are combined map-side."""
     return words.groupBy(word).agg(F.count(F.lit(1)).alias("ct"))
+
+
+def file_report(lines: DataFrame, chunking: Chunking, file: str = "path", order: str = "line_id", value: str = "value") -> DataFrame:
+    """Size, vocabulary and most frequent word of each file, and which earlier file it is a copy of.
+
+    Files are known by a digest of their numbered lines. It is an exclusive or of the lines' hashes, so it is combined from parts in any
+    order, as are all counts: no task needs a whole file. Among equally frequent words the first in code point order counts.
+    """
+    words = tokenize(lines, [file]).groupBy(file, "word").agg(F.count(F.lit(1)).alias("ct"))
+    vocabulary = words.groupBy(file).agg(F.sum("ct").alias("tokens"), F.count(F.lit(1)).alias("words"),
+                                         F.min(F.struct((-F.col("ct")).alias("less"), "word")).alias("top"))
+    numbered = running_count(lines.select(file, order, value), chunking, [file], [order])
+    digests = numbered.groupBy(file).agg(
+        F.count(F.lit(1)).alias("lines"), F.min(order).alias("first"), F.bit_xor(F.xxhash64("n", value)).alias("d1"),
+        F.bit_xor(F.xxhash64(value, "n")).alias("d2")).checkpoint()
+    same = ["lines", "d1", "d2"]
+    originals = digests.groupBy(*same).agg(F.min(F.struct("first", file)).alias("original"))
+    none = F.lit(0).cast("long")
+    return (digests.join(originals, same).join(vocabulary, file, "left")
+            .select(file, "lines", F.coalesce("tokens", none).alias("tokens"), F.coalesce("words", none).alias("words"),
+                    F.col("top.word").alias("top_word"), F.coalesce(-F.col("top.less"), none).alias("top_ct"),
+                    F.when(F.col(f"original.{file}") != F.col(file), F.col(f"original.{file}")).alias("copy_of")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,8 @@ from emberflow.plans.scan import Chunking
 from emberflow.plans.sessions import gap_sessions
 from emberflow.operators.running import running_count
 
+ROWS_PER_BLOCK = 100_000
+
 
 def _window(time: str, size: str, slide: str | None) -> Column:
     return F.window(time, size) if slide is None else F.window(time, size, slide)
@@ -73,14 +75,44 @@ def session_counts(df: DataFrame, key: str, time: str, gap_seconds: int) -> Data
                     F.timestamp_micros(F.col("last") + F.lit(gap)).alias("session_end"), "ct")
 
 
-def count_windows(df: DataFrame, chunking: Chunking, key: str, order: list[str],
-                  size: int, slide: int | None = None) -> DataFrame:
+def silences(df: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+    """Where two neighbouring times of a key are more than ``gap_seconds`` apart: ``last_seen`` and ``back_at``.
+
+    ``time`` is in microseconds. The last time of each key has a null ``back_at``.
+    """
+    sessions = gap_sessions(df, [key], time, gap_seconds * 1_000_000)
+    following = F.lead("session_start").over(Window.partitionBy(key).orderBy("session_start"))
+    return sessions.select(key, F.col("last").alias("last_seen"), following.alias("back_at"))
+
+
+def over_last_rows(numbered: DataFrame, key: str, size: int, values: dict[str, Column],
+                   n: str = "_n", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add aggregates over each row and the ``size - 1`` rows of its key before it.
+
+    ``n`` numbers a key's rows without gaps. They are cut into blocks by that number, and the last rows of a block are
+    also sent to the next, so a task never needs a whole key.
+    """
+    at = F.col(n) - 1
+    block = F.floor(at / rows_per_block)
+    shared = at % rows_per_block > rows_per_block - size
+    blocks = F.when(shared, F.array(block, block + 1)).otherwise(F.array(block))
+    window = Window.partitionBy(key, "_block").orderBy(n).rowsBetween(1 - size, Window.currentRow)
+    out = numbered.withColumn("_block", F.explode(blocks)).select("*", *[v.over(window).alias(name) for name, v in values.items()])
+    return out.where(F.col("_block") == block).drop("_block")
+
+
+def count_windows(df: DataFrame, chunking: Chunking, key: str, order: list[str], size: int,
+                  slide: int | None = None, values: dict[str, Column] | None = None) -> DataFrame:
     """Count windows: every ``slide``-th row of a key emits how many of its last ``size`` rows exist.
 
+    ``values`` adds aggregates of those rows, such as a sum or a mean of one of their columns.
+
     ``slide=None`` gives tumbling windows: every ``size``-th row emits ``size``, and a partial
     group at the end never fires. The n-th row of a key is numbered by a skew-safe running count.
     """
     numbered = running_count(df, chunking, [key], order, name="_n")
+    if values:
+        numbered = over_last_rows(numbered, key, size, values)
     step = slide or size
     emit = numbered.where(F.col("_n") % F.lit(step) == 0)
     return emit.withColumn("ct", F.least(F.col("_n"), F.lit(size)).cast("long")).drop("_n")

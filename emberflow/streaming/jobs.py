@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberflow.operators import messages, routing, text
-from emberflow.operators.upsert import merged_table
 from emberflow.session import ship_package
 from emberflow.sinks.console import print_stream
 from emberflow.streaming.processors import DelayedNotice, FirstSeen, RunningCount
@@ -115,6 +114,28 @@ def ingest_sensor_lines(log: DataFrame, table: str, quarantine: str, checkpoint:
     return start_query(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
 
 
+def unify_topics(log: DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Append the readings of text and JSON messages to one ``table`` and all other messages to ``quarantine``.
+
+    ``log`` has the topics ``sensor`` (lines) and ``sensor_json``. Every message lands in one of the two folders, once.
+    """
+    identity = ["topic", *messages.IDENTITY]
+    once = each_once(log.where(F.col("topic").isin("sensor", "sensor_json")).select(*identity, "value"), identity)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            lines = messages.split_valid(batch.where("topic = 'sensor'"), identity)
+            objects = messages.json_sensor_messages(batch.where("topic = 'sensor_json'"), identity)
+            for folder, line, json in zip((table, quarantine), lines, objects, strict=True):
+                line.unionByName(json).write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+        finally:
+            batch.unpersist()
+
+    return start_query(once, checkpoint, sink=write, trigger=trigger, state_partitions=state_partitions)
+
+
 def route_sensor_lines(log: DataFrame, high: str, low: str, quarantine: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Parse a sensor topic and write high (id, temp) and low (id, ts, temp) readings to separate
@@ -171,23 +192,6 @@ def distinct_words(lines: DataFrame, checkpoint: str, sink: Callable[[DataFrame,
     return start_query(first, checkpoint, sink=sink, trigger=trigger)
 
 
-def upsert_batches(changes: DataFrame, table: str, keys: list[str], checkpoint: str,
-                   latest: Callable[[DataFrame], DataFrame], initial: Callable[[], DataFrame],
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch's latest row per key into a versioned Parquet table.
-
-    Version ``n`` is written from version ``n - 1`` (or ``initial()``), so replaying batch ``n``
-    after a failure rewrites the same version: the merge is safe to repeat.
-    """
-    spark = changes.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = read_version(spark, table, batch_id - 1) if batch_id > 0 else initial()
-        merged_table(current, latest(batch), keys).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    return start_query(changes, checkpoint, sink=write, trigger=trigger)
-
-
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{table}/v={version}")
 
@@ -198,7 +202,7 @@ def remove_version(spark: SparkSession, table: str, version: int) -> None:
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a table written by :func:`upsert_batches`."""
+    """The newest version of a table that is written anew with every batch."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -12,14 +12,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from emberflow.jobs import live_tables
 from emberflow.jobs import messages as message_jobs
 from emberflow.jobs import sensors as sensor_jobs
+from emberflow.jobs import streams as stream_jobs
 from emberflow.jobs import words as word_jobs
 from emberflow.operators import lateness
+from emberflow.operators import messages as message_ops
 from emberflow.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SCHEMA
 from emberflow.streaming import history, jobs
+from emberflow.streaming import tables as merged
 from tests import models
-from tests.conftest import assert_same_frames
+from tests.conftest import assert_same, assert_same_frames, duck
 
 ONCE = {"availableNow": True}
 
@@ -207,27 +211,79 @@ def test_ingest_keeps_lagging_messages_and_drops_late_copies(spark):
     assert [r.value for r in spark.read.parquet(f"{work}/bad").collect()] == ["bad"]
 
 
-def test_name_upserts_from_the_log_across_restarts(spark, data_root):
-    from emberflow.operators import aggregates, messages as message_ops
-    data_dir = os.path.join(data_root, "odd")
-    log = spark.read.parquet(os.path.join(data_dir, "kafka_messages.parquet")).where("topic = 'names'")
-    names = spark.read.parquet(os.path.join(data_dir, "sensor_names.parquet"))
-    work = tempfile.mkdtemp(prefix="names-", dir="/tmp")
-    parts = _split_into_files(spark, log, f"{work}/staged", ["timestamp", "partition", "offset"], 3)
+def _replay(spark, df, order, work, parts, run, late=False):
+    """Run a stream over ``parts`` files and stop after each; an earlier file comes again at the end.
 
-    def latest(batch):
-        good, _ = message_ops.name_updates(message_ops.one_per_message(batch), ["timestamp", *message_ops.IDENTITY])
-        return aggregates.latest_by(good, "id", message_ops.arrival_order(), ["name"])
+    With ``late``, the newest rows come first.
+    """
+    files = _split_into_files(spark, df, f"{work}/staged", order, parts)
+    os.makedirs(f"{work}/live")
+    for i, part in enumerate([*(reversed(files) if late else files), files[0]]):
+        shutil.copy(part, f"{work}/live/part{i:03d}.parquet")
+        run(_stream(spark, df.schema, f"{work}/live")).awaitTermination()
 
-    live = f"{work}/live"
-    os.makedirs(live)
-    for i, part in enumerate(parts):
-        os.rename(part, f"{live}/part{i:03d}.parquet")
-        stream = _stream(spark, MESSAGES_SCHEMA, live)
-        jobs.upsert_batches(stream, f"{work}/table", ["id"], f"{work}/ckpt", latest, lambda: names,
-                            trigger=ONCE).awaitTermination()
-    got = jobs.latest_version(spark, f"{work}/table")
-    assert_same_frames(got, message_jobs.upsert_names(spark, data_dir))
+
+@pytest.mark.parametrize("late", [False, True])
+def test_merged_tables_do_not_depend_on_batches(spark, data_root, late):
+    data_dir = os.path.join(data_root, "odd")
+    log = spark.read.schema(MESSAGES_SCHEMA).parquet(os.path.join(data_dir, "kafka_messages.parquet"))
+    for topic, parse, job in (("sensor", message_ops.split_valid, "hourly_history"), ("names", message_ops.name_updates, "upsert_names")):
+        work = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
+        if topic == "names":
+            table, rows = merged.latest_table(f"{work}/table", "id"), lambda good: merged.arrivals(good, "id", "name")
+            table.start(merged.arrivals(spark.read.parquet(os.path.join(data_dir, "sensor_names.parquet")), "id", "name"))
+        else:
+            table, rows = live_tables.hourly_table(f"{work}/table"), live_tables.hourly_rows
+        _replay(spark, log.where(F.col("topic") == topic), ["timestamp", "partition", "offset"], work, 3, late=late,
+                run=lambda stream: merged.merge_messages(stream, parse, [(table, rows)], f"{work}/bad", f"{work}/ckpt", trigger=ONCE))
+        got, want = table.read(spark), getattr(live_tables, job)(spark, data_dir)
+        if topic == "names":
+            got = got.select("id", "latest.name")
+        else:
+            got = got.withColumn("mean_temp", F.round(F.col("total") / F.col("ct"), 6)).select(*want.columns)
+        assert_same_frames(got, want)
+
+
+def test_a_repeated_batch_changes_no_merged_table(spark):
+    table = merged.count_table(tempfile.mkdtemp(prefix="count-", dir="/tmp"), "id")
+    rows = lambda n: spark.createDataFrame([("a", n, None), ("b", 1, None)], "id string, seen long, stored long")
+    table.start(spark.createDataFrame([("a", None, 70), ("c", None, 5)], "id string, seen long, stored long"))
+    for batch_id, n in ((0, 2), (1, 3), (1, 3), (2, 4), (2, 4)):
+        table.merge(rows(n), batch_id)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 9, 70), ("b", 3, None), ("c", None, 5)]
+
+
+def test_histories_match_batch_results_over_restarts(spark, data_root):
+    """Smoothed temperatures, totals of high and low sensors, and outages, each over three batches and a copy."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    readings = spark.read.schema(READINGS_SCHEMA).parquet(os.path.join(data_dir, "readings.parquet")).dropDuplicates(["seq"])
+    con = duck(data_dir)
+    starts = {"smoothed_temps": history.smoothed_readings, "sensor_outages": history.outages,
+              "fleet_status": lambda *args, **more: history.running_readings(*args, operator="sides", **more)}
+    for job, start in starts.items():
+        work = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+        _replay(spark, readings, "seq", work, 3,
+                lambda stream: start(stream, f"{work}/ckpt", _collector(f"{work}/out"), trigger=ONCE))
+        got = spark.read.parquet(f"{work}/out").drop("batch_id")
+        if job == "sensor_outages":
+            got = got.unionByName(history.open_outages(spark, f"{work}/ckpt"))
+        assert_same(got, con, getattr(stream_jobs, f"{job.upper()}_SQL"))
+
+
+def test_unified_topics_hold_every_message_once(spark, data_root):
+    """Made-up JSON messages beside the stored ones: repeated fields, quoted numbers, text after the object."""
+    texts = ['{"id":"a","temp":1,"temp":2.5}', '{"id":"a","id":7,"temp":1}', '{"id":"a","temp":"1"}', '{"id":"a","temp":1} x',
+             ' {"id":"a","temp":3,"ts":5.0}\n', '[{"id":"a","temp":1}]', '{"id":"a","temp":1,"ts":9223372036854775808}', None]
+    own = spark.createDataFrame([("sensor_json", 90, i, datetime(2024, 5, 1), None, t) for i, t in enumerate(texts)], MESSAGES_SCHEMA)
+    stored = spark.read.schema(MESSAGES_SCHEMA).parquet(os.path.join(data_root, "odd", "kafka_messages.parquet"))
+    work = tempfile.mkdtemp(prefix="unify-", dir="/tmp")
+    log = stored.unionByName(own)
+    _replay(spark, log, ["timestamp", "partition", "offset"], work, 2,
+            lambda stream: jobs.unify_topics(stream, f"{work}/good", f"{work}/bad", f"{work}/ckpt", trigger=ONCE))
+    good, bad = (spark.read.parquet(f"{work}/{name}").select("topic", "partition", "offset") for name in ("good", "bad"))
+    assert_same_frames(good.unionByName(bad), log.where("topic != 'names'").select("topic", "partition", "offset").distinct())
+    rows = spark.read.parquet(f"{work}/good").where("partition = 90").orderBy("offset").select("offset", "id", "ts", "temp").collect()
+    assert [tuple(r) for r in rows] == [(0, "a", None, 2.5), (4, "a", None, 3.0), (6, "a", None, 1.0)]
 
 
 def test_routing_stream_writes_three_outputs(spark, data_root):
