@@ -32,7 +32,7 @@ def readings(spark: SparkSession, data_dir: str, columns: list[str], need_id: bo
 
 
 def seq_chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
-    """Chunks of the readings' arrival order (min, max and count of ``seq``: one small job)."""
+    """Chunks of the readings' arrival order (one small job over ``seq``)."""
     return Chunking.measure(tables.readings(spark, data_dir).select("seq"), "seq", rows_per_chunk)
 
 
@@ -43,8 +43,8 @@ def global_chunking(spark: SparkSession, data_dir: str, rows_per_chunk: int = GL
 
 def seq_chunkings(spark: SparkSession, data_dir: str, *rows_per_chunk: int) -> list[Chunking]:
     """Several chunkings of the arrival order from one statistics job."""
-    lo, hi, n = tables.readings(spark, data_dir).agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    return [Chunking.from_stats(lo, hi, n, r) for r in rows_per_chunk]
+    statistics = Chunking.statistics(tables.readings(spark, data_dir), "seq")
+    return [Chunking.from_statistics(statistics, rows) for rows in rows_per_chunk]
 
 
 # DuckDB: readings with one row per seq (copies are identical rows).

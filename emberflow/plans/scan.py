@@ -37,50 +37,70 @@ GLOBAL_ROWS_PER_CHUNK = 100_000
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+# Where the order column is cut first: at even shares of the rows, and close to both ends, where outliers lie.
+_SHARES = [1e-4, *(i / 64 for i in range(1, 64)), 1 - 1e-4]
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """Equal-width ranges of an integral order column: ``chunk = (value - lo) // width``.
+    """Contiguous ranges of an integral order column with about the same number of rows each.
 
-    The chunk is a non-decreasing function of the order column, so every chunk is a contiguous
-    run of the order and equal values share a chunk.
+    The column's range is cut at quantiles, and each piece into ranges of equal width: ``chunk = first + (value - lo) // width``.
+    ``later`` holds (lo, width, first) of all pieces but the first one. The chunk never decreases along the
+    column, so equal values share a chunk.
     """
 
     lo: int
     width: int
     count: int
+    later: tuple[tuple[int, int, int], ...] = ()
 
     @staticmethod
     def single() -> "Chunking":
         return Chunking(0, 1 << 62, 1)
 
     @staticmethod
-    def measure(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                weight: Column | None = None) -> "Chunking":
-        """Size the chunks from the column's range and the row count: one small aggregate job.
+    def statistics(df: DataFrame, column: str, weight: Column | None = None) -> tuple:
+        """Lowest and highest value, number of rows and quantiles of a column: one aggregate job.
 
         ``weight`` estimates how many scanned rows each input row becomes (for instance the
         tokens of a line), so the chunks can be sized without computing those rows.
         """
         size = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
-        lo, hi, n = df.agg(F.min(column), F.max(column), size).first()
-        return Chunking.from_stats(lo, hi, n, rows_per_chunk)
+        return tuple(df.agg(F.min(column), F.max(column), size, F.percentile_approx(column, _SHARES)).first())
 
     @staticmethod
-    def from_stats(lo: int | None, hi: int | None, n: int | None, rows_per_chunk: int) -> "Chunking":
-        """Chunks for a column with range ``[lo, hi]`` over ``n`` rows.
+    def measure(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                weight: Column | None = None) -> "Chunking":
+        """Size the chunks from the column's own values."""
+        return Chunking.from_statistics(Chunking.statistics(df, column, weight), rows_per_chunk)
 
-        Any ``lo`` and positive width give correct results (the chunk stays a non-decreasing
-        function of the column); the statistics only balance the chunks.
-        """
+    @staticmethod
+    def from_statistics(statistics: tuple, rows_per_chunk: int) -> "Chunking":
+        """Chunks of about ``rows_per_chunk`` rows. Any statistics give correct results; they only balance the chunks."""
+        lo, hi, n, quantiles = statistics
         if lo is None or not n:
             return Chunking.single()
-        count = -(-n // rows_per_chunk)
-        span = hi - lo + 1
-        width = max(1, -(-span // count))
-        return Chunking(int(lo), int(width), int(-(-span // width)))
+        pieces, start, share_before, first = [], int(lo), 0.0, 0
+        for share, last in zip([*_SHARES, 1.0], [*quantiles, hi], strict=True):
+            rows = (share - share_before) * n
+            if last >= start and (rows >= rows_per_chunk or last == hi):
+                parts = max(1, round(rows / rows_per_chunk))
+                pieces.append((start, max(1, -(-(int(last) - start + 1) // parts)), first))
+                start, share_before, first = int(last) + 1, share, first + parts
+        return Chunking(pieces[0][0], pieces[0][1], first, tuple(pieces[1:]))
 
     def column(self, order_col: str) -> Column:
-        return F.floor((F.col(order_col) - F.lit(self.lo)) / F.lit(self.width)).cast("long")
+        value = F.col(order_col)
+
+        def chunk(pieces: list[tuple[int, int, int]]) -> Column:
+            if len(pieces) > 1:
+                half = len(pieces) // 2
+                return F.when(value < pieces[half][0], chunk(pieces[:half])).otherwise(chunk(pieces[half:]))
+            lo, width, first = pieces[0]
+            return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long") + first
+
+        return chunk([(self.lo, self.width, 0), *self.later])
 
 
 @dataclass(frozen=True)
