@@ -1,4 +1,7 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted by Spark and mapped by its workers.
+"""An interpolated modified Kneser-Ney model of words in a row, counted by Spark and mapped by its workers.
+
+Single words count by the different words before them, pairs and longer runs by how often they occur. Each
+order is interpolated with the one below by the mass that discounts take off its counts.
 
 Words and pairs are known by 64-bit hashes. Each task writes its range of hashes as flat sorted arrays to
 the shared folder (see `storage`); to score texts, workers map those files into memory, so the model may
@@ -21,6 +24,8 @@ from emberflow.session import checkpoint_root, ship_package
 
 END = np.uint64(0x5DEECE66D1234567)
 ROWS_PER_FILE = 4_000_000
+ORDER = 3
+_WORD_BITS = np.uint64(24)
 
 
 def unmix(values: np.ndarray) -> np.ndarray:
@@ -131,9 +136,61 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, k - 0.1) for k in (1, 2, 3))])
 
 
+def contexts(found: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` tokens before each token; before a text there are only ends."""
+    place = np.arange(len(found)) - np.repeat(offsets[:-1], np.diff(offsets))
+    out = np.zeros(len(found), np.uint64)
+    for back in range(1, size + 1):
+        out = mix(out * np.uint64(31) + np.where(place >= back, np.roll(found, back), END))
+    return out
+
+
+def _run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys that put all words after one context next to each other. The file adds the highest bits of the context."""
+    return context << _WORD_BITS | word >> (np.uint64(64) - _WORD_BITS)
+
+
+@dataclass
+class Runs:
+    """Runs of some length, sorted by the hash of all words but the last: those seen once, and the others with counts."""
+
+    files: Files
+    size: int
+    off: np.ndarray
+
+    def interpolate(self, found: np.ndarray, offsets: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Each token's probability after the words before it, from its probability after fewer words."""
+        context = contexts(found, offsets, self.size - 1)
+        order = np.argsort(context)
+        context, key = context[order], _run_keys(context[order], found[order])
+        first, last = _run_keys(context, np.uint64(0)), _run_keys(context, ~np.uint64(0))
+        count, total, given = np.zeros((3, len(key)))
+        bits = len(self.files.names).bit_length() - 1
+        of = context >> np.uint64(64 - bits) if bits else np.zeros(len(key), np.uint64)
+        bounds = np.searchsorted(of, np.arange(len(self.files.names) + 1, dtype=np.uint64))
+        for file, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            if a == b:
+                continue
+            once, more = (self.files.array(file, kind, "<u8") for kind in ("once", "more"))
+            sums, twos = (self.files.array(file, kind, "<i8") for kind in ("sums", "twos"))
+            singles = np.searchsorted(once, last[a:b], "right") - np.searchsorted(once, first[a:b])
+            low, high = np.searchsorted(more, first[a:b]), np.searchsorted(more, last[a:b], "right")
+            pairs = twos[high] - twos[low]
+            total[a:b] = singles + sums[high] - sums[low]
+            given[a:b] = singles * self.off[1] + pairs * self.off[2] + (high - low - pairs) * self.off[3]
+            for held, many in ((once, None), (more, np.diff(sums))):
+                if len(held):
+                    at = np.minimum(np.searchsorted(held, key[a:b]), len(held) - 1)
+                    count[a:b] += np.where(held[at] == key[a:b], 1 if many is None else many[at], 0)
+        out = np.empty(len(key))
+        seen = np.maximum(total, 1)
+        out[order] = np.where(total > 0, (count - self.off[np.minimum(count, 3).astype(int)]) / seen + given / seen * lower[order], lower[order])
+        return out
+
+
 @dataclass
 class Model:
-    """Word and pair files with the few numbers that tie them together."""
+    """Word and pair files with the few numbers that tie them together, and the files of longer runs."""
 
     words: Files
     pairs: Files
@@ -145,6 +202,7 @@ class Model:
     off_pair: np.ndarray
     off_word: np.ndarray
     spared: float
+    longer: list[Runs] = field(default_factory=list)
 
     def ranks(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each of some sorted words in the whole vocabulary, or -1, and its count."""
@@ -195,6 +253,8 @@ class Model:
         seen = np.maximum(count[before], 1)
         share = np.where(count[before] > 0, given[before] / seen, 1.0)
         likely = (pairs - self.off_pair[np.minimum(pairs, 3)]) / seen + share * chance[own]
+        for runs in self.longer:
+            likely = runs.interpolate(found, offsets, likely)
         at = offsets[:-1]
         return (np.diff(offsets), np.add.reduceat((count > 0)[back].astype(np.int64), at),
                 np.add.reduceat(single[back], at), np.add.reduceat(np.log10(likely), at))
@@ -223,11 +283,39 @@ def _pair_arrays(_file: int, rows: list[np.ndarray]):
     return ({"once": keys[once], "more": keys[~once], "count": counts[~once].astype("<i8")}, len(keys), of_counts)
 
 
-def learn(texts: DataFrame) -> Model:
-    """Count words and pairs of words in `texts` (text), and write the model to the shared folder.
+def _run_arrays(_file: int, rows: list[np.ndarray]):
+    keys, counts = summed(rows[0].view(np.uint64), rows[2])
+    once = counts == 1
+    of_counts = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+    more = counts[~once]
+    return ({"once": keys[once], "more": keys[~once], "sums": np.append(0, np.cumsum(more)).astype("<i8"),
+             "twos": np.append(0, np.cumsum(more == 2)).astype("<i8")}, len(keys), of_counts)
+
+
+def count_runs(texts: DataFrame, size: int, files: int, folder: str) -> Runs:
+    """Count all runs of `size` tokens. A task writes all runs of its contexts."""
+    bits = files.bit_length() - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                found, offsets = tokens(part)
+                context = contexts(found, offsets, size - 1)
+                _, at, counts = np.unique(mix(context * np.uint64(31) + found), return_index=True, return_counts=True)
+                to = context[at] >> np.uint64(64 - bits) if bits else np.zeros(len(at))
+                yield pa.RecordBatch.from_arrays([pa.array(_run_keys(context[at], found[at]).view(np.int64)),
+                                                  pa.array(to.astype(np.int32)), pa.array(counts)], ["key", "to", "n"])
+
+    counted = texts.mapInArrow(count, "key long, to int, n long").repartitionById(files, "to")
+    written, of_counts = _write_files(counted, files, folder, _run_arrays, 4)
+    return Runs(written, size, discounts(of_counts))
+
+
+def learn(texts: DataFrame, order: int = ORDER) -> Model:
+    """Count words and runs of up to `order` words (2 or more) in `texts` (text); write the model to the shared folder.
 
-    Three jobs: words are counted and ranked by hash; pairs of ranks are counted; each word gets the
-    numbers of different words after and before it. Every task combines what it has counted before the
+    First, words are counted and ranked by hash; then pairs of ranks are counted; then each word gets the
+    numbers of different words after and before it; then longer runs are counted, one job for each length. Every task combines what it has counted before the
     shuffle, so frequent words cost one row for each batch. A null text is an empty one. Without any text every
     word is new, and each text has probability 1. At most 2 ** 32 different words can be ranked.
     """
@@ -298,7 +386,8 @@ def learn(texts: DataFrame) -> Model:
     n_pairs = int(pair_files.sizes.sum())
     # Without pairs all the mass is spared for new words.
     spared = float(off_word[1:] @ [of_words[0], of_words[1], of_words[4]]) / n_pairs if n_pairs else 1.0
-    return Model(word_files, pair_files, followers, starts, int(n_tokens), n_words, n_pairs, off_pair, off_word, spared)
+    return Model(word_files, pair_files, followers, starts, int(n_tokens), n_words, n_pairs, off_pair, off_word, spared,
+                 [count_runs(texts, length, _powers_of_two(size // 6), folder) for length in range(3, order + 1)])
 
 
 def perplexity_scores(text: str | Column, model: Model, docs: DataFrame) -> Column:

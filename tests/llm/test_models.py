@@ -1,9 +1,12 @@
 """Nearest neighbours against all products, and the language model's probabilities. Inputs are invented."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from emberflow.llm import language_model, neighbours
@@ -34,7 +37,7 @@ def test_neighbours_match_all_products(spark):
 
 def test_model_is_a_distribution_and_counts_exactly(spark):
     texts = ["a b a c", "b a d d d", None, "A b b", ""] * 3 + ["c d e f g", "h i j"]
-    model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"), order=2)
     tokens = [w for t in texts for w in [*(t or "").lower().split(), None]]
     assert (model.n_tokens, model.n_words) == (len(tokens), len(set(tokens)))
 
@@ -64,6 +67,51 @@ def test_model_is_a_distribution_and_counts_exactly(spark):
     assert math.isclose(total, 1, rel_tol=1e-9)
 
 
+def plain_model(texts, order):
+    """The same model from plain counts: a function that gives a token's probability after the tokens before it."""
+    runs = {n: Counter() for n in range(1, order + 1)}
+    for text in texts:
+        padded = [None] * order + [*(text or "").lower().split(), None]
+        for at in range(order, len(padded)):
+            for n in runs:
+                runs[n][tuple(padded[at - n + 1 : at + 1])] += 1
+    before = Counter(pair[1] for pair in runs[2])
+    off = {n: language_model.discounts(np.array([sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]))
+           for n, counts in [(1, before), *((n, runs[n]) for n in range(2, order + 1))]}
+
+    def probability(history, token, n=order):
+        if n == 1:
+            spared = sum(off[1][min(c, 3)] for c in before.values())
+            return (before[token] - off[1][min(before[token], 3)] + spared / (len(runs[1]) + 1)) / len(runs[2])
+        context = tuple(history[len(history) - n + 1 :])
+        after = {run[-1]: c for run, c in runs[n].items() if run[:-1] == context}
+        lower = probability(history, token, n - 1)
+        if not after:
+            return lower
+        count = after.get(token, 0)
+        return (count - off[n][min(count, 3)] + sum(off[n][min(c, 3)] for c in after.values()) * lower) / sum(after.values())
+
+    return probability
+
+
+@pytest.mark.parametrize("order, rows_per_file", [(2, 4_000_000), (3, 4_000_000), (4, 4_000_000), (3, 0.5)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, order, rows_per_file):
+    """Also with many files for few words."""
+    monkeypatch.setattr(language_model, "ROWS_PER_FILE", rows_per_file)
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcdefgh", [9, 8, 7, 5, 3, 2, 1, 1], k=rng.randint(0, 30))) for _ in range(60)] + [None]
+    if rows_per_file < 1:
+        texts = texts[:3]
+    model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"), order)
+    probability = plain_model(texts, order)
+    new = ["", "a b a", "zz a zz b", *texts[:5], "h g f e d c b a a a a"]
+    got = model.score(next(slices(pa.array(new))))[3]
+    for text, score in zip(new, got, strict=True):
+        tokens = [None] * order + [*(text or "").split(), None]
+        want = sum(math.log10(probability(tokens[:at], tokens[at])) for at in range(order, len(tokens)))
+        assert math.isclose(score, want, rel_tol=1e-9), text
+
+
 def test_model_without_texts_gives_finite_scores(spark):
     docs = spark.createDataFrame([("a b",), (None,)], "text string")
     model = language_model.learn(docs.limit(0))
