@@ -13,9 +13,13 @@ from emberflow.jobs.common import nan_sql
 from emberflow.jobs.messages import PARSED_CTE, _msg_cte
 from emberflow.operators import messages
 from emberflow.operators.clean import above
+from emberflow.operators.running import running_count
+from emberflow.plans.scan import DEFAULT_ROWS_PER_CHUNK, Chunking
 from emberflow.session import scratch_path
+from emberflow.sinks.archive import archive_stream, read_archive
 from emberflow.sources import tables as stored
 from emberflow.streaming import tables
+from emberflow.streaming.jobs import each_once
 
 _LAST = "row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, \"offset\" DESC) = 1"
 
@@ -109,3 +113,35 @@ HOURLY_HISTORY_SQL = (
     f"WITH {PARSED_CTE} SELECT id, ts - ((ts % 3600) + 3600) % 3600 AS hour_start, count(*) AS ct, min(temp) AS min_temp, "
     "max(temp) AS max_temp, round(avg(temp), 6) AS mean_temp, count(*) FILTER (WHERE temp > 30) AS high_ct "
     f"FROM v WHERE valid AND NOT {nan_sql('temp')} GROUP BY ALL")
+
+
+def archive_report(messages: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Messages of each topic, partition and hour of their log time, and how many offsets among them are missing.
+
+    An offset that is archived under another hour is not missing: each message is numbered within its partition, and the
+    numbers show how many messages lie between two offsets.
+    """
+    chunking = Chunking.measure(messages, "offset", rows_per_chunk)
+    numbered = running_count(messages.select("topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("empty")),
+                             chunking, ["topic", "partition"], ["offset"])
+    second = F.unix_seconds("timestamp")
+    hours = numbered.groupBy("topic", "partition", F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("ct"), F.count_if("empty").alias("null_ct"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"), (F.max("n") - F.min("n")).alias("between"))
+    return hours.withColumn("missing", F.col("last_offset") - F.col("first_offset") - F.col("between")).drop("between")
+
+
+def archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every message of the log, once, and report per hour what arrived and what is missing."""
+    log = each_once(stored.stream_table(spark, data_dir, "kafka_messages"), ["topic", "partition", "offset"])
+    path = scratch_path(spark, "archive")
+    archive_stream(log, path, scratch_path(spark, "archive-ckpt"), trigger={"availableNow": True}).awaitTermination()
+    return archive_report(read_archive(spark, path, stored.MESSAGES_SCHEMA))
+
+
+ARCHIVE_TOPICS_SQL = (
+    "WITH m AS (SELECT DISTINCT topic, partition, \"offset\", timestamp, value FROM kafka_messages), "
+    "n AS (SELECT *, row_number() OVER (PARTITION BY topic, partition ORDER BY \"offset\") AS n FROM m) "
+    "SELECT topic, partition, date_trunc('hour', timestamp) AS hour_start, count(*) AS ct, count(*) FILTER (WHERE value IS NULL) AS null_ct, "
+    "min(\"offset\") AS first_offset, max(\"offset\") AS last_offset, "
+    "max(\"offset\") - min(\"offset\") - (max(n) - min(n)) AS missing FROM n GROUP BY ALL")

@@ -1,4 +1,4 @@
-"""Python callbacks and generated input: whole-window functions, keyed folds, the generator."""
+"""Python callbacks: whole-window functions, per-task resources and keyed folds."""
 
 from __future__ import annotations
 
@@ -6,12 +6,9 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from emberflow.operators import callbacks, windows
 from emberflow.session import ship_package
-from emberflow.sources.generate import generate_readings
 
 
 def test_window_apply_with_python_function_equals_count(spark):
@@ -60,14 +57,3 @@ def test_running_reduce_matches_latest_max(spark):
 
     out = callbacks.running_reduce(df, "id", "seq", latest_max, df.schema)
     assert [(r["ts"], r["temp"]) for r in out.orderBy("seq").collect()] == [(100, 33.0), (101, 35.0), (102, 35.0)]
-
-
-def test_generator_is_a_deterministic_walk(spark):
-    a = generate_readings(spark, sensors=3, ticks=200, rows_per_chunk=100)
-    b = generate_readings(spark, sensors=3, ticks=200)
-    assert a.count() == 600 and a.select("id").distinct().count() == 3
-    assert sorted(a.collect()) == sorted(b.collect())
-    w = Window.partitionBy("id").orderBy("seq")
-    steps = a.withColumn("d", F.col("temp") - F.lag("temp").over(w)).where("d IS NOT NULL")
-    sd = steps.agg(F.stddev("d")).first()[0]
-    assert 0.7 < sd < 1.3

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,33 @@ def test_mysql_statement_updates_existing_keys():
     assert jdbc.mysql_statement("sensor_temp", "staged", ["id"], ["id", "temp"]) == (
         "INSERT INTO sensor_temp (id, temp) SELECT id, temp FROM staged ON DUPLICATE KEY UPDATE temp = VALUES(temp)")
     assert jdbc.mysql_statement("seen", "staged", ["id"], ["id"]).endswith("ON DUPLICATE KEY UPDATE id = VALUES(id)")
+
+
+def test_branches_and_late_rows_are_printed_with_labels(spark, data_root, capsys):
+    from emberflow.jobs import event_time, sensors
+    folder = os.path.join(data_root, "odd")
+    tagged = sensors.split_select(spark, folder, printed=("high",))
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == tagged.where("tag = 'high'").count() > 0 and all(line.startswith("high,") for line in lines)
+    counts = event_time.tumbling_count_with_lateness(spark, folder, printed=True)
+    labels = [line.split(",")[0] for line in capsys.readouterr().out.splitlines()]
+    assert labels.count("main") == counts.count() and labels.count("late") == event_time.late_rows(spark, folder).count()
+
+
+def test_count_documents_are_replaced_over_a_restart(spark, tmp_path):
+    """The client writes what it is sent to a file for each process. Readings are made up."""
+    from emberflow.streaming import jobs
+    sent, schema = str(tmp_path / "sent"), "seq long, id string, ts long"
+    os.makedirs(sent)
+
+    class Client:
+        def bulk(self, actions):
+            with open(f"{sent}/{os.getpid()}", "a") as f:
+                f.writelines(json.dumps([time.time(), a]) + "\n" for a in actions)
+
+    for name, rows in (("a", [(1, "x", 5), (2, "x", 5), (3, "y", None)]), ("b", [(2, "x", 5), (4, "x", 5), (5, None, 1)])):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "live" / name))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "live" / "*"))
+        jobs.upsert_count_documents(stream, str(tmp_path / "ckpt"), Client, "counts", trigger={"availableNow": True}).awaitTermination()
+    actions = sorted((json.loads(line) for f in os.listdir(sent) for line in open(f"{sent}/{f}")), key=lambda a: a[0])
+    assert {a["_id"]: a["_source"]["ct"] for _, a in actions} == {"x_5": 3, "y_null": 1}
