@@ -21,6 +21,7 @@ from emberflow.session import ship_package
 
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 30
+LONG_TEXT = 4000
 LANE = 512
 OVERLAP = 128
 
@@ -142,12 +143,14 @@ def build(samples: dict[str, list[str]]) -> Model:
 def learn(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
     """Learn from `docs` (text, lang): from `texts_per_language` different whole texts of each language, chosen by a hash.
 
+    Texts of over 4,000 characters are chosen last, since an automaton has up to two states for each of them.
     Rows with a null text or language teach nothing. A language with only short texts needs many pieces for any
     text, so it is rarely the answer.
     """
-    usable = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    by_hash = Window.partitionBy("lang").orderBy("h")
-    chosen = (usable.select("lang", "h").distinct().withColumn("rank", F.row_number().over(by_hash))
+    usable = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"),
+                                                                      (F.length("text") > LONG_TEXT).alias("long"))
+    by_hash = Window.partitionBy("lang").orderBy("long", "h")
+    chosen = (usable.select("lang", "h", "long").distinct().withColumn("rank", F.row_number().over(by_hash))
               .where(F.col("rank") <= texts_per_language).select("lang", "h"))
     rows = usable.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).collect()
     samples: dict[str, list[str]] = {}
