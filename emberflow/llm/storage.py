@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 from pyarrow import fs
@@ -27,8 +31,9 @@ def _local(path: str) -> str | None:
     return None if "://" in path else path
 
 
-def write_arrays(folder: str, **arrays: np.ndarray) -> str:
-    """Write each array as a flat file under a new common name; return that name.
+@contextmanager
+def array_files(folder: str, *kinds: str) -> Iterator[tuple[str, dict[str, BinaryIO]]]:
+    """Open one flat file for each kind of array under a new common name, to append to.
 
     A retried task writes under another name, so readers only see files that a finished task
     has reported.
@@ -37,14 +42,20 @@ def write_arrays(folder: str, **arrays: np.ndarray) -> str:
     local = _local(folder)
     if local:
         os.makedirs(local, exist_ok=True)
+        opened = partial(open, mode="wb")
+    else:
+        store, local = fs.FileSystem.from_uri(folder)
+        store.create_dir(local, recursive=True)
+        opened = store.open_output_stream
+    with ExitStack() as stack:
+        yield name, {kind: stack.enter_context(opened(f"{local}/{name}.{kind}")) for kind in kinds}
+
+
+def write_arrays(folder: str, **arrays: np.ndarray) -> str:
+    """Write each array as a flat file under a new common name; return that name."""
+    with array_files(folder, *arrays) as (name, files):
         for kind, values in arrays.items():
-            np.ascontiguousarray(values).tofile(f"{local}/{name}.{kind}")
-        return name
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
-    for kind, values in arrays.items():
-        with store.open_output_stream(f"{root}/{name}.{kind}") as out:
-            out.write(np.ascontiguousarray(values).data)
+            files[kind].write(np.ascontiguousarray(values).data)
     return name
 
 

@@ -1,6 +1,7 @@
 """Corpora as flat files of token ids with 64-bit document offsets.
 
-The texts are encoded in order of document id. Each task writes one pair of files: `ids`, all
+The texts are encoded in order of document id. Each task appends to one pair of files, some megabytes of text at a
+time, so its memory does not grow with its share of the corpus: `ids`, all
 token ids as unsigned integers of one width, and `offsets`, where each document begins, with
 the end of the last one. A manifest gives every pair its place in the whole corpus: the number
 of ids before it is a prefix sum over the pairs. Readers map the files into memory.
@@ -20,7 +21,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberflow.llm.storage import map_array, shared_folder, write_arrays
+from emberflow.llm.storage import array_files, map_array, shared_folder
+from emberflow.llm.words import slices
 from emberflow.session import ship_package
 
 MANIFEST = "part int, name string, docs long, ids long"
@@ -144,19 +146,19 @@ def _write(batches: Iterator[pa.RecordBatch], spec, end_id: int, folder: str) ->
     from pyspark import TaskContext
 
     encoder = _encoder(spec.value, end_id)
-    ids, counts, docs = [], [np.zeros(1, np.int64)], []
-    for batch in batches:
-        found, sizes = encoder.encode(batch.column(1))
-        ids.append(found)
-        counts.append(sizes)
-        docs.append(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    docs = ids = 0
+    with array_files(folder, "ids", "offsets", "docs") as (name, files):
+        files["offsets"].write(np.zeros(1, "<i8").data)
+        for batch in batches:
+            files["docs"].write(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8").data)
+            for part in slices(batch.column(1)):
+                found, counts = encoder.encode(batch.column(1).slice(part.first, len(part)))
+                files["ids"].write(found.data)
+                files["offsets"].write((ids + np.cumsum(counts)).astype("<i8").data)
+                docs, ids = docs + len(counts), ids + len(found)
     if docs:
-        offsets = np.cumsum(np.concatenate(counts))
-        name = write_arrays(folder, ids=np.concatenate(ids), offsets=offsets, docs=np.concatenate(docs))
         part = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array([part], pa.int32()), "name": [name],
-            "docs": [len(offsets) - 1], "ids": [int(offsets[-1])]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "name": [name], "docs": [docs], "ids": [ids]})
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",

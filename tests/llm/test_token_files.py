@@ -29,6 +29,20 @@ def test_round_trip(spark, file):
     assert {r.doc_id: len(r.ids) for r in read_tokens(manifest).collect()} == {w[0]: w[2] for w in want}
 
 
+def test_files_grow_batch_by_batch(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, TEXTS[i % len(TEXTS)]) for i in range(40)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        found = read_tokens(write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, end_id=2)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    plain = Tokenizer.from_file(path)
+    assert {r.doc_id: r.ids for r in found} == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for i, t in rows}
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_index(write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, 2)).count() == 0
