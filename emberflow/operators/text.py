@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import with_split
@@ -41,3 +41,20 @@ def file_report(lines: DataFrame, chunking: Chunking, file: str = "path", order:
             .select(file, "lines", F.coalesce("tokens", none).alias("tokens"), F.coalesce("words", none).alias("words"),
                     F.col("top.word").alias("top_word"), F.coalesce(-F.col("top.less"), none).alias("top_ct"),
                     F.when(F.col(f"original.{file}") != F.col(file), F.col(f"original.{file}")).alias("copy_of")))
+
+
+def rising_words(counts: DataFrame, top: int = 10) -> DataFrame:
+    """The words whose share of an hour's words rose most against the hour before, from counts per ``hour_start`` and word.
+
+    Hours without words, and those after them, are left out. Equal rises are in code point order.
+    """
+    hour, rise = F.col("hour_start"), F.col("rise")
+    next_hour = (hour + F.expr("INTERVAL 1 HOUR")).alias("hour_start")
+    totals = counts.groupBy("hour_start").agg(F.sum("ct").alias("total"))
+    shares = counts.join(totals, "hour_start").select("hour_start", "word", "ct", (F.col("ct") / F.col("total")).alias("share"))
+    before = shares.select(next_hour, "word", F.col("ct").alias("prev_ct"), F.col("share").alias("prev_share"))
+    changes = (shares.join(totals.select(next_hour), "hour_start", "left_semi").join(before, ["hour_start", "word"], "left")
+               .withColumn("rise", F.round(F.col("share") - F.coalesce("prev_share", F.lit(0.0)), 9)).where(rise > 0))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(rise.desc(), "word"))
+    return (changes.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select("hour_start", "rank", "word", "ct", F.coalesce("prev_ct", F.lit(0)).alias("prev_ct"), "rise"))

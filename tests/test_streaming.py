@@ -12,13 +12,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from emberflow.jobs import live_tables
+from emberflow.jobs import live_tables, reports
 from emberflow.jobs import messages as message_jobs
 from emberflow.jobs import sensors as sensor_jobs
 from emberflow.jobs import streams as stream_jobs
 from emberflow.jobs import words as word_jobs
 from emberflow.operators import lateness
 from emberflow.operators import messages as message_ops
+from emberflow.operators.text import rising_words
 from emberflow.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SCHEMA
 from emberflow.streaming import history, jobs
 from emberflow.streaming import tables as merged
@@ -59,7 +60,7 @@ def _stream(spark, schema, folder):
 
 def test_running_word_count_resumes_after_stop(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    lines = spark.read.parquet(os.path.join(data_dir, "text_lines.parquet"))
+    lines = spark.read.schema(TEXT_LINES_SCHEMA).parquet(os.path.join(data_dir, "text_lines.parquet"))
     work = tempfile.mkdtemp(prefix="rwc-", dir="/tmp")
     parts = _split_into_files(spark, lines, f"{work}/staged", "line_id", 4)
     live, out, ckpt = f"{work}/live", f"{work}/out", f"{work}/ckpt"
@@ -270,6 +271,15 @@ def test_histories_match_batch_results_over_restarts(spark, data_root):
         assert_same(got, con, getattr(stream_jobs, f"{job.upper()}_SQL"))
 
 
+def test_hourly_words_do_not_depend_on_batches(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = spark.read.schema(TEXT_LINES_SCHEMA).parquet(os.path.join(data_dir, "text_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="hourly-words-", dir="/tmp")
+    table = reports.hourly_words(f"{work}/table")
+    _replay(spark, lines, "line_id", work, 3, lambda stream: reports.count_hourly_words(stream, table, f"{work}/ckpt", trigger=ONCE))
+    assert_same(rising_words(table.read(spark)), duck(data_dir), reports.TRENDING_WORDS_SQL)
+
+
 def test_unified_topics_hold_every_message_once(spark, data_root):
     """Made-up JSON messages beside the stored ones: repeated fields, quoted numbers, text after the object."""
     texts = ['{"id":"a","temp":1,"temp":2.5}', '{"id":"a","id":7,"temp":1}', '{"id":"a","temp":"1"}', '{"id":"a","temp":1} x',
@@ -303,7 +313,7 @@ def test_routing_stream_writes_three_outputs(spark, data_root):
 
 def test_distinct_words_resume_without_repeats(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    lines = spark.read.parquet(os.path.join(data_dir, "text_lines.parquet"))
+    lines = spark.read.schema(TEXT_LINES_SCHEMA).parquet(os.path.join(data_dir, "text_lines.parquet"))
     work = tempfile.mkdtemp(prefix="distinct-", dir="/tmp")
     parts = _split_into_files(spark, lines, f"{work}/staged", "line_id", 3)
     live = f"{work}/live"
