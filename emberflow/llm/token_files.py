@@ -26,7 +26,8 @@ from emberflow.llm.words import slices
 from emberflow.session import ship_package
 
 MANIFEST = "part int, name string, docs long, ids long"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
+BYTES_AT_ONCE = 2 << 20
 
 
 def drops_white_space(spec: dict) -> bool:
@@ -100,9 +101,10 @@ class Encoder:
         return self.ids[at], np.diff(totals, prepend=0)
 
     def _look_up(self, words: list[str]) -> np.ndarray:
-        if len(self.known) + len(words) > WORDS_KEPT:
-            self.forget()
         new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > WORDS_KEPT:
+            self.forget()
+            new = list(words)
         if new:
             # Words of letters alone, first, are one match of the split pattern each.
             new.sort(key=str.isalpha, reverse=True)
@@ -151,7 +153,7 @@ def _write(batches: Iterator[pa.RecordBatch], spec, end_id: int, folder: str) ->
         files["offsets"].write(np.zeros(1, "<i8").data)
         for batch in batches:
             files["docs"].write(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8").data)
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), BYTES_AT_ONCE):
                 found, counts = encoder.encode(batch.column(1).slice(part.first, len(part)))
                 files["ids"].write(found.data)
                 files["offsets"].write((ids + np.cumsum(counts)).astype("<i8").data)
