@@ -1,9 +1,9 @@
 """Corpora as flat files of token ids with 64-bit document offsets.
 
-The texts are encoded in order of document id. Each task appends to one pair of files, some megabytes of text at a
-time, so its memory does not grow with its share of the corpus: `ids`, all
+The texts are encoded in order of document id. Each task writes one pair of files: `ids`, all
 token ids as unsigned integers of one width, and `offsets`, where each document begins, with
-the end of the last one. A manifest gives every pair its place in the whole corpus: the number
+the end of the last one. It appends some megabytes of text at a time, so its memory does not grow
+with its share of the corpus. A manifest gives every pair its place in the whole corpus: the number
 of ids before it is a prefix sum over the pairs. Readers map the files into memory.
 """
 
