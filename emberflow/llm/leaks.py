@@ -1,6 +1,6 @@
 """Benchmark items that texts contain, also reworded, by latent semantic retrieval.
 
-A randomised SVD of the TF-IDF vectors of sampled passages shows which words stand for each other: those that
+A randomised SVD of the TF-IDF vectors of all passages shows which words stand for each other: those that
 occur in the same kind of passage. Each item's vector is widened by the words nearest to it in that space.
 Every passage of every text is then multiplied with the vectors of all items. Candidates are items with a high
 cosine, items that have much of their weight in the passage, and long items that hold much of the passage's: the
@@ -31,9 +31,10 @@ LEAST_COSINE = 0.25
 LEAST_SHARE = 0.25
 LEAST_WORDS = 5
 SLICE_BYTES = 1 << 20
-SAMPLE_TEXTS = 2000
 DIRECTIONS = 32
+# What a word of fewer texts stands for can't be told. The share bounds how many words there are, however many texts.
 LEAST_TEXTS = 5
+LEAST_TEXT_SHARE = 1 / 400
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
@@ -88,7 +89,7 @@ class Index:
 
 @dataclass
 class Terms:
-    """Sampled words, how rare they are, and the directions in which passages differ most."""
+    """Words of the texts, how rare they are, and the directions in which passages differ most."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -133,100 +134,110 @@ def is_leak(item: list[int], answer: list[int], passage: list[int], reworded: fl
     return 0.0
 
 
-def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
-    """In how many texts each word of the vocabulary occurs, and the number of texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary.hashes)
-
+def count_texts(docs: DataFrame) -> DataFrame:
+    """In how many texts each word occurs: `word`, its hash, and `texts`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size + 1, np.int64)
         for batch in batches:
             for part in folded(batch.column(0)):
                 found = plain_words(part)
-                at = shared.value.find(found.hash)
-                keep = at >= 0
-                pairs = np.unique(found.text_index()[keep] * size + at[keep])
-                totals[:size] += np.bincount(pairs % size, minlength=size)
-                totals[size] += len(part)
-        some = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], ["word", "texts"])
-
-    rows = docs.select("text").mapInArrow(count, "word long, texts long").groupBy("word").agg(F.sum("texts")).toArrow()
-    out = np.zeros(size + 1, np.int64)
+                if not len(found.hash):
+                    continue
+                word, at = np.unique(found.hash, return_inverse=True)
+                once = np.unique(found.text_index() * len(word) + at) % len(word)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.bincount(once))], ["word", "texts"])
+
+    checkpoint_root(docs.sparkSession)
+    return docs.select("text").mapInArrow(count, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts")).checkpoint()
+
+
+def document_frequencies(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """In how many texts each word of the vocabulary occurs, from the counts of all words."""
+    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = shared.value.find(batch.column(0).to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(at[at >= 0], pa.int64()), batch.column(1).filter(pa.array(at >= 0))], ["at", "texts"])
+
+    rows = counts.mapInArrow(known, "at long, texts long").toArrow()
+    out = np.zeros(len(vocabulary.hashes), np.int64)
     out[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return out[:size], int(out[size])
+    return out
 
 
 def principal_directions(rows: DataFrame, width: int, count: int, rounds: int = 3) -> np.ndarray:
     """Leading right singular vectors of a sparse matrix, by randomised subspace iteration.
 
-    `rows` has a matrix row each: `at`, the columns that are not 0, and `value`. Tasks multiply their
-    rows with the current directions; only sums of the size of the directions reach the driver.
+    `rows` has some matrix rows each: `at`, the columns that are not 0, `value`, and `first`, where each matrix row
+    begins in them. Tasks multiply their rows with the current directions; only one sum of the size of the directions
+    for each core reaches the driver.
     """
     count = min(count, width)
+    context = rows.sparkSession.sparkContext
     basis = np.linalg.qr(np.random.Generator(np.random.PCG64(3)).standard_normal((width, count)))[0].astype(np.float32)
     for _ in range(rounds):
-        shared = rows.sparkSession.sparkContext.broadcast(basis)
+        shared = context.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros((width, count), np.float32)
             for batch in batches:
-                for at, value in zip(batch.column(0), batch.column(1), strict=True):
-                    at, value = at.values.to_numpy(), value.values.to_numpy()
-                    total[at] += np.outer(value, value @ shared.value[at])
+                for lists in zip(*batch.columns, strict=True):
+                    at, value, first = (x.values.to_numpy() for x in lists)
+                    products = np.add.reduceat(value[:, None] * shared.value[at], first)
+                    # Small integers are sorted much faster.
+                    order = np.argsort(at.astype(np.uint16) if width <= 1 << 16 else at, kind="stable")
+                    columns = np.flatnonzero(np.diff(at[order], prepend=-1))
+                    row = np.repeat(np.arange(len(first)), np.diff(first, append=len(at)))[order]
+                    total[at[order[columns]]] += np.add.reduceat(value[order, None] * products[row], columns)
             yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
         total = np.zeros((width, count), np.float32)
-        for row in rows.select("at", "value").mapInArrow(multiply, "total binary").toLocalIterator():
+        sums = rows.select("at", "value", "first").coalesce(context.defaultParallelism).mapInArrow(multiply, "total binary")
+        for row in sums.collect():
             total += np.frombuffer(row.total, np.float32).reshape(width, count)
         shared.destroy()
         basis = np.linalg.qr(total)[0].astype(np.float32)
     return basis
 
 
-def learn_terms(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, count: int = DIRECTIONS) -> Terms:
-    """Find related words in the passages of `sample_texts` whole texts, chosen by a hash."""
-    spark = docs.sparkSession
-    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("h"))
-    last = texts.select("h").distinct().orderBy("h").limit(sample_texts).agg(F.max("h")).first()[0]
-    sample = texts.where(F.col("h") <= F.lit(last).cast("long")).dropDuplicates(["h"]).select("text").repartition(4).checkpoint()
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in folded(batch.column(0)):
-                found = plain_words(part)
-                for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True):
-                    yield pa.RecordBatch.from_pydict({"word": np.unique(found.hash[a:b]).view(np.int64)})
-
-    # What a word of very few texts stands for can't be told.
-    found = sample.mapInArrow(distinct, "word long").groupBy("word").count().where(F.col("count") >= LEAST_TEXTS).toArrow()
-    vocabulary = Vocabulary(found.column(0).to_numpy().view(np.uint64))
-    texts_with = np.zeros(len(vocabulary.hashes))
-    texts_with[vocabulary.find(found.column(0).to_numpy().view(np.uint64))] = found.column(1).to_numpy()
-    weights = np.log(1 + sample_texts / (texts_with + 1)).astype(np.float32)
+def learn_terms(docs: DataFrame, counts: DataFrame, count: int = DIRECTIONS) -> Terms:
+    """Find related words in the passages of all texts; `counts` has the number of texts of each word."""
+    texts = docs.count()
+    found = counts.where(F.col("texts") >= max(LEAST_TEXTS, texts * LEAST_TEXT_SHARE)).toArrow()
+    hashes = found.column(0).to_numpy().view(np.uint64)
+    vocabulary = Vocabulary(hashes)
+    weights = np.zeros(len(hashes), np.float32)
+    weights[vocabulary.find(hashes)] = np.log(1 + texts / (found.column(1).to_numpy() + 1))
     if not len(weights):
         return Terms(vocabulary, weights, np.zeros((0, count), np.float32))
-    shared = spark.sparkContext.broadcast((vocabulary, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
+        size = BLOCK * BLOCKS_PER_PASSAGE
         for batch in batches:
             for part in folded(batch.column(0)):
                 found = plain_words(part)
-                at = vocabulary.find(found.hash)
-                rows = [np.unique(at[i : min(i + BLOCK * BLOCKS_PER_PASSAGE, b)])
-                        for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True) for i in range(a, b, BLOCK * BLOCKS_PER_PASSAGE)]
-                rows = [row[row >= 0] for row in rows]
-                values = [weights[row] / max(np.linalg.norm(weights[row]), 1e-9) for row in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))],
-                                                 ["at", "value"])
-
-    matrix = sample.mapInArrow(passages, "at array<int>, value array<float>")
+                of, at = found.text_index(), vocabulary.find(found.hash)
+                before = np.cumsum([0, *-(-np.diff(found.offsets) // size)])
+                passage = before[of] + (np.arange(len(of)) - found.offsets[of]) // size
+                passage, at = np.divmod(np.unique((passage * len(weights) + at)[at >= 0]), len(weights))
+                if not len(at):
+                    continue
+                norms = np.sqrt(np.bincount(passage, weights[at] ** 2))
+                columns = {"at": at.astype(np.int32), "value": (weights[at] / norms[passage]).astype(np.float32),
+                           "first": np.flatnonzero(np.diff(passage, prepend=-1)).astype(np.int32)}
+                yield pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for name, x in columns.items()})
+
+    matrix = docs.select("text").mapInArrow(passages, "at array<int>, value array<float>, first array<int>").checkpoint()
     return Terms(vocabulary, weights, principal_directions(matrix, len(weights), count))
 
 
-def build_index(docs: DataFrame, items: pa.Table, terms: Terms) -> Index:
-    """Weigh the words of one block of items, and those related to them, by all texts."""
+def build_index(docs: DataFrame, items: pa.Table, terms: Terms, counts: DataFrame | None = None) -> Index:
+    """Weigh the words of one block of items, and those related to them, by all texts.
+
+    `counts` has the number of texts of each word, if it is known.
+    """
     lists = []
     for part in folded(items["text"]):
         found = plain_words(part)
@@ -235,7 +246,7 @@ def build_index(docs: DataFrame, items: pa.Table, terms: Terms) -> Index:
                for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
     related = [terms.related(own) for own in lists]
     vocabulary = Vocabulary(np.concatenate([*lists, *(words for words, _ in related)]))
-    texts_with, texts = document_frequencies(docs, vocabulary)
+    texts_with, texts = document_frequencies(counts or count_texts(docs), vocabulary), docs.count()
     # No weight is 0, or items that many texts hold could not be found.
     weights = np.log(1 + (texts + 1) / (texts_with + 1)).astype(np.float32)
     products, lengths = np.zeros((len(weights), len(lists)), np.float32), []
@@ -362,7 +373,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = LEAS
     items = (benchmark.where("text is not null").select("item_id", "text", answer.alias("answer"), size.alias("size"))
              .where(F.col("size") >= max(1, least_words)).distinct().checkpoint())
     result = spark.createDataFrame([], _FOUND)
-    terms = None
+    counts = terms = None
     for is_short in (True, False):
         some = items.where((F.col("size") < LEAST_WORDS) == is_short)
         blocks = -(-some.count() // items_per_block)
@@ -372,8 +383,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = LEAS
             if not len(held):
                 continue
             if not is_short:
-                terms = terms or learn_terms(docs)
-            index = _short_index(held) if is_short else build_index(docs, held, terms)
+                counts = counts or count_texts(docs)
+                terms = terms or learn_terms(docs, counts)
+            index = _short_index(held) if is_short else build_index(docs, held, terms, counts)
             shared = spark.sparkContext.broadcast(index)
 
             def search(batches: Iterator[pa.RecordBatch], shared=shared, is_short=is_short) -> Iterator[pa.RecordBatch]:
