@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,17 @@ def test_no_drop_job_against_model(spark, data_root, rows_per_chunk):
 
 def test_no_readings_give_no_alerts(spark):
     assert _alerts(_frame(spark, []), Chunking.single()) == []
+
+
+def test_keys_of_a_chunk_are_handled_together(monkeypatch):
+    calls = []
+    search = np.searchsorted
+    monkeypatch.setattr(alerts.np, "searchsorted", lambda *a, **k: calls.append(1) or search(*a, **k))
+    many = []
+    for keys in (2, 500):
+        rows = pd.DataFrame([(f"s{k}", i, i * 3, float(i), 0) for k in range(keys) for i in range(4)],
+                            columns=["key", "place", "now", "temp", "chunk"])
+        assert len(alerts._summary(rows, 5)) == keys
+        many.append(len(calls))
+        calls.clear()
+    assert many[0] == many[1]
