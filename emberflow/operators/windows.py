@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from math import gcd
 from typing import Callable
 
 import pandas as pd
@@ -24,10 +25,16 @@ def time_window_counts(df: DataFrame, key: str, time: str, size: str, slide: str
     """Rows per key and window ``[start, start + size)`` every ``slide``, epoch aligned.
 
     A two-phase aggregate: partial counts per map task, so a hot key costs one row per window
-    and task before the shuffle. Empty windows give no row.
+    and task before the shuffle. Empty windows give no row. Overlapping windows add up the counts
+    of the panes that they share, so no row is copied.
     """
+    count = F.count(F.lit(1))
+    if slide is not None:
+        pane = gcd(*(pd.Timedelta(x) // pd.Timedelta(microseconds=1) for x in (size, slide)))
+        df = df.groupBy(key, F.window(time, f"{pane} microseconds").alias("w")).agg(count.alias("_ct")).select(key, F.col("w.start").alias(time), "_ct")
+        count = F.sum("_ct")
     return (df.groupBy(key, _window(time, size, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("ct"))
+            .agg(count.alias("ct"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ct"))
 
 
@@ -37,14 +44,17 @@ def window_apply(df: DataFrame, key: str, time: str, size: str, slide: str | Non
                  result_type: T.DataType = T.LongType(), drop_key: bool = True) -> DataFrame:
     """Apply a whole-window function to each key's rows in each window.
 
-    ``agg``: an aggregate Column (JVM-side, partially aggregated; the fast path, e.g. a count).
+    ``agg``: an aggregate Column (JVM-side, partially aggregated; the fast path, e.g. a sum).
+    Without either, the function is the number of rows.
     ``fn``: a Python function of all the window's rows as a pandas DataFrame, for logic no
     aggregate expresses; it runs per group with ``applyInPandas``. The result column is ``ct``.
     """
+    if fn is None and agg is None:
+        counts = time_window_counts(df, key, time, size, slide).withColumn("ct", F.col("ct").cast(result_type))
+        return counts.drop(key) if drop_key else counts
     w = _window(time, size, slide)
     grouped = df.select("*", w.alias("w"))
     if fn is None:
-        agg = F.count(F.lit(1)) if agg is None else agg
         out = grouped.groupBy(key, "w").agg(agg.cast(result_type).alias("ct"))
     else:
         schema = T.StructType([
