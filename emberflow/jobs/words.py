@@ -162,8 +162,7 @@ TUMBLING_APPLY_SQL = (f"WITH {TOKENS_CTE}, x AS (SELECT word, {_start(5_000_000)
 
 def sliding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-window count over 30-second windows every 5 seconds, without the word."""
-    return windows.window_apply(_tokens(spark, data_dir, ["arrived"]), "word", "arrived", "30 seconds",
-                                "5 seconds", agg=F.count(F.lit(1)))
+    return windows.window_apply(_tokens(spark, data_dir, ["arrived"]), "word", "arrived", "30 seconds", "5 seconds")
 
 
 SLIDING_APPLY_SQL = (f"WITH {TOKENS_CTE}, {_SLIDES} SELECT s AS window_start, s + INTERVAL 30 SECOND AS window_end, "
