@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from emberflow.jobs import event_time, messages, sensors, words
+from emberflow.operators.lateness import EventWindows, event_window_counts
+from emberflow.operators.windows import time_window_counts, window_apply
 
 
 def _plan(df) -> str:
@@ -38,3 +42,12 @@ def test_chunked_watermark_partitions_by_chunk(spark, data_root):
 def test_word_count_combines_map_side(spark, data_root):
     plan = _plan(words.word_count(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_overlapping_windows_copy_counts_not_rows(spark):
+    rows = spark.createDataFrame([("a", 1_000, 0)], "id string, t_ms long, at long").withColumn("at", F.timestamp_seconds("at"))
+    for counts, copies in ((event_window_counts(rows, EventWindows(size_ms=30000, slide_ms=5000)), "Generate"),
+                           (time_window_counts(rows, "id", "at", "30 seconds", "5 seconds"), "Expand"),
+                           (window_apply(rows, "id", "at", "30 seconds", "5 seconds"), "Expand")):
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index(copies) < plan.rindex("Aggregate"), plan
