@@ -30,7 +30,8 @@ LONG_ITEM = BLOCK * (BLOCKS_PER_PASSAGE + 1) - 1
 LEAST_COSINE = 0.25
 LEAST_SHARE = 0.25
 LEAST_WORDS = 5
-SLICE_BYTES = 1 << 20
+# Arrays of small slices stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 DIRECTIONS = 32
 # What a word of fewer texts stands for can't be told. The share bounds how many words there are, however many texts.
 LEAST_TEXTS = 5
@@ -128,6 +129,10 @@ def is_leak(item: list[int], answer: list[int], passage: list[int], reworded: fl
 
     A share of `copied` is enough. From `reworded` on, the passage must also hold the answer, in order.
     """
+    # Most candidates lack too many of the words, in whatever order, and need no closer look.
+    present = set(passage)
+    if sum(map(present.__contains__, item)) / len(item) < min(reworded, copied):
+        return 0.0
     share = common_subsequence(item, passage) / len(item)
     if share >= copied or share >= reworded and common_subsequence(answer, passage) >= 0.8 * len(answer):
         return share
@@ -165,38 +170,61 @@ def document_frequencies(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarra
     return out
 
 
-def principal_directions(rows: DataFrame, width: int, count: int, rounds: int = 3) -> np.ndarray:
+def sum_groups(table: np.ndarray, rows: np.ndarray, first: np.ndarray, piece: int = 32) -> np.ndarray:
+    """Sums of `table[rows]` over groups of neighbours; `first` is where each group begins in `rows`.
+
+    Groups are cut into pieces of bounded length, and all pieces take one step at a time, the longest first.
+    """
+    sizes = np.diff(first, append=len(rows))
+    pieces = -(-sizes // piece)
+    begin = np.cumsum(pieces) - pieces
+    before = (np.arange(pieces.sum()) - np.repeat(begin, pieces)) * piece
+    size = np.minimum(np.repeat(sizes, pieces) - before, piece)
+    order = np.argsort(-size, kind="stable")
+    start = (np.repeat(first, pieces) + before)[order]
+    longer = len(size) - np.cumsum(np.bincount(size, minlength=piece))
+    sums = np.zeros((len(size), table.shape[1]), table.dtype)
+    for step in range(piece):
+        sums[: longer[step]] += table[rows[start[: longer[step]] + step]]
+    out = np.empty_like(sums)
+    out[order] = sums
+    return np.add.reduceat(out, begin) if len(out) > len(first) else out
+
+
+def principal_directions(rows: DataFrame, weights: np.ndarray, count: int, rounds: int = 3) -> np.ndarray:
     """Leading right singular vectors of a sparse matrix, by randomised subspace iteration.
 
-    `rows` has some matrix rows each: `at`, the columns that are not 0, `value`, and `first`, where each matrix row
-    begins in them. Tasks multiply their rows with the current directions; only one sum of the size of the directions
-    for each core reaches the driver.
+    `rows` has some matrix rows each: `at`, the columns that are not 0, and `first`, where each matrix row begins in
+    them. A value is the weight of its column; each matrix row is scaled to length 1. Tasks multiply their rows with
+    the current directions; only one sum of the size of the directions for each core reaches the driver.
     """
+    width = len(weights)
     count = min(count, width)
     context = rows.sparkSession.sparkContext
     basis = np.linalg.qr(np.random.Generator(np.random.PCG64(3)).standard_normal((width, count)))[0].astype(np.float32)
     for _ in range(rounds):
-        shared = context.broadcast(basis)
+        shared = context.broadcast((weights**2, basis * weights[:, None]))
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            squares, weighted = shared.value
             total = np.zeros((width, count), np.float32)
             for batch in batches:
                 for lists in zip(*batch.columns, strict=True):
-                    at, value, first = (x.values.to_numpy() for x in lists)
-                    products = np.add.reduceat(value[:, None] * shared.value[at], first)
+                    at, first = (x.values.to_numpy() for x in lists)
+                    products = sum_groups(weighted, at, first) / np.add.reduceat(squares[at], first)[:, None]
                     # Small integers are sorted much faster.
                     order = np.argsort(at.astype(np.uint16) if width <= 1 << 16 else at, kind="stable")
                     columns = np.flatnonzero(np.diff(at[order], prepend=-1))
                     row = np.repeat(np.arange(len(first)), np.diff(first, append=len(at)))[order]
-                    total[at[order[columns]]] += np.add.reduceat(value[order, None] * products[row], columns)
+                    total[at[order[columns]]] += sum_groups(products, row, columns)
             yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
         total = np.zeros((width, count), np.float32)
-        sums = rows.select("at", "value", "first").coalesce(context.defaultParallelism).mapInArrow(multiply, "total binary")
+        sums = rows.select("at", "first").coalesce(context.defaultParallelism).mapInArrow(multiply, "total binary")
         for row in sums.collect():
             total += np.frombuffer(row.total, np.float32).reshape(width, count)
         shared.destroy()
-        basis = np.linalg.qr(total)[0].astype(np.float32)
+        basis = np.linalg.qr(total * weights[:, None])[0].astype(np.float32)
     return basis
 
 
@@ -210,27 +238,25 @@ def learn_terms(docs: DataFrame, counts: DataFrame, count: int = DIRECTIONS) ->
     weights[vocabulary.find(hashes)] = np.log(1 + texts / (found.column(1).to_numpy() + 1))
     if not len(weights):
         return Terms(vocabulary, weights, np.zeros((0, count), np.float32))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    width = len(weights)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = shared.value
         size = BLOCK * BLOCKS_PER_PASSAGE
         for batch in batches:
             for part in folded(batch.column(0)):
                 found = plain_words(part)
-                of, at = found.text_index(), vocabulary.find(found.hash)
+                of, at = found.text_index(), shared.value.find(found.hash)
                 before = np.cumsum([0, *-(-np.diff(found.offsets) // size)])
                 passage = before[of] + (np.arange(len(of)) - found.offsets[of]) // size
-                passage, at = np.divmod(np.unique((passage * len(weights) + at)[at >= 0]), len(weights))
+                passage, at = np.divmod(np.unique((passage * width + at)[at >= 0]), width)
                 if not len(at):
                     continue
-                norms = np.sqrt(np.bincount(passage, weights[at] ** 2))
-                columns = {"at": at.astype(np.int32), "value": (weights[at] / norms[passage]).astype(np.float32),
-                           "first": np.flatnonzero(np.diff(passage, prepend=-1)).astype(np.int32)}
+                columns = {"at": at.astype(np.int32), "first": np.flatnonzero(np.diff(passage, prepend=-1)).astype(np.int32)}
                 yield pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for name, x in columns.items()})
 
-    matrix = docs.select("text").mapInArrow(passages, "at array<int>, value array<float>, first array<int>").checkpoint()
-    return Terms(vocabulary, weights, principal_directions(matrix, len(weights), count))
+    matrix = docs.select("text").mapInArrow(passages, "at array<int>, first array<int>").checkpoint()
+    return Terms(vocabulary, weights, principal_directions(matrix, weights, count))
 
 
 def build_index(docs: DataFrame, items: pa.Table, terms: Terms, counts: DataFrame | None = None) -> Index:
@@ -279,13 +305,8 @@ def search_texts(part: Texts, index: Index, least_cosine: float) -> Iterator[tup
     norms = np.bincount(block, weight**2, first[-1])
     known = np.flatnonzero(at >= 0)
     starts = np.flatnonzero(np.diff(block[known], prepend=-1))
-    many = np.diff(np.append(starts, len(known)))
     passages = np.zeros((first[-1], len(index.items)), np.float32)
-    for a in range(0, len(starts), 2000):
-        begin, size = starts[a : a + 2000], many[a : a + 2000]
-        for k in range(int(size.max())):
-            rows = known[begin[size > k] + k]
-            passages[block[rows]] += index.products[at[rows]]
+    passages[block[known[starts]]] = sum_groups(index.products, at[known], starts)
     # Each row becomes the passage that begins with its block.
     of_block = np.repeat(np.arange(len(part)), blocks)
     for a in range(0, first[-1], 2000):
