@@ -342,3 +342,18 @@ def test_csv_stream_resumes_without_duplicates(spark, data_root):
         files.stream_csv(stream, f"{work}/csv", f"{work}/ckpt", trigger=ONCE).awaitTermination()
     got = files.read_csv(spark, f"{work}/csv", "id STRING, temp DOUBLE")
     assert_same_frames(got, outputs.write_csv(spark, data_dir))
+
+
+def test_window_counts_keep_one_state_entry_for_each_window(spark):
+    """Made-up readings; copies come in the same batch and in a later one, and count once."""
+    rows = [(i, f"s{i % 2}", 100 + i % 8, 1.0, datetime(2024, 1, 1)) for i in range(40)]
+    work = tempfile.mkdtemp()
+    for part in (rows[:30] + rows[:3], rows[20:]):
+        spark.createDataFrame(part, READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        query = jobs.event_window_counts(_stream(spark, READINGS_SCHEMA, f"{work}/in"), f"{work}/ckpt", _collector(f"{work}/out"),
+                                         trigger={"availableNow": True}, state_partitions=2)
+        query.awaitTermination()
+        assert [s["numRowsTotal"] for s in query.lastProgress["stateOperators"]] == [4]
+    got = spark.read.parquet(f"{work}/out").groupBy("id", "window_start").agg(F.max("ct").alias("ct")).collect()
+    assert {(r.id, r.window_start): r.ct for r in got} == {
+        (f"s{k}", start): sum(r[1] == f"s{k}" and start <= r[2] < start + 5 for r in rows) for k in range(2) for start in (100, 105)}
