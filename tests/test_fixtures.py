@@ -4,6 +4,8 @@ window boundaries."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +109,24 @@ def test_late_data(spark, chunking):
     assert sliding.side.count() == 0
 
 
+@pytest.mark.parametrize(("size", "slide"), [(30, 5), (7, 3), (5, 5)])
+def test_late_data_in_many_windows_equals_a_plain_count(spark, size, slide):
+    random = Random(size)
+    rows = [(n, random.choice("ab"), 6 * n - 2400 + random.choice([0, 0, 1, -3, -8, -35])) for n in range(800)]
+    counts, want, highest = Counter(), {}, None
+    for seq, key, ts in rows:
+        for start in range(ts // slide * slide, ts - size, -slide):
+            ahead = None if highest is None else (highest - 2 - start - size) * 1000 + 1
+            if ahead is None or ahead < 2000:
+                counts[key, start] += 1
+                late = ahead is not None and ahead >= 0
+                want[(key, start, "late", seq) if late else (key, start, "fire", -1)] = counts[key, start]
+        highest = ts if highest is None else max(highest, ts)
+    df = lateness.with_event_time(spark.createDataFrame(rows, "seq long, id string, ts long"))
+    found = lateness.window_counts_with_lateness(df, EventWindows(size * 1000, slide * 1000, 2000, 2000), Chunking(0, 100, 8)).main
+    assert sorted((r.id, r.window_start, r.kind, -1 if r.seq is None else r.seq, r.ct) for r in found.collect()) == sorted((*k, ct) for k, ct in want.items())
+
+
 @pytest.mark.parametrize("chunking", CHUNKINGS)
 def test_count_windows(spark, chunking):
     df = spark.createDataFrame([(i, "w", i) for i in range(1, 8)], "seq long, word string, ts long")

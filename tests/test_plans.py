@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from emberflow.jobs import event_time, messages, sensors, words
-from emberflow.operators.lateness import EventWindows, event_window_counts
+from emberflow.operators.lateness import EventWindows, event_window_counts, window_counts_with_lateness
 from emberflow.operators.windows import time_window_counts, window_apply
+from emberflow.plans.scan import Chunking
 
 
 def _plan(df) -> str:
@@ -51,3 +52,9 @@ def test_overlapping_windows_copy_counts_not_rows(spark):
                            (window_apply(rows, "id", "at", "30 seconds", "5 seconds"), "Expand")):
         plan = counts._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index(copies) < plan.rindex("Aggregate"), plan
+
+
+def test_late_counts_shuffle_rows_not_their_copies(spark):
+    rows = spark.createDataFrame([(1, "a", 100, 100_000)], "seq long, id string, ts long, t_ms long")
+    plan = _plan(window_counts_with_lateness(rows, EventWindows(size_ms=30000, slide_ms=5000), Chunking.single()).main)
+    assert plan.index("Generate explode(") < plan.index("Exchange"), plan
