@@ -43,16 +43,19 @@ def minute_means(readings: DataFrame, max_gap: int = 3600) -> DataFrame:
                        F.round(F.round(F.when(seen, F.col("mean")).otherwise(line), 11), 6).alias("temp"))
 
 
-def medians(rows: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
+def value_bin(value: Column | str) -> Column:
+    """A whole number that never falls as the value rises; it steps by about 1 in 4,096 of the value, or of 1 if that is larger."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 4096)
+
+
+def medians(rows: DataFrame, key: str, value: str, name: str = "median", count: str | None = None) -> DataFrame:
     """The exact median of each key's values; the mean of the middle two if their number is even.
 
-    No task sorts all values of a key. Approximate quantiles just below and above the middle cut them into three bins, the bins are
-    counted, and only the bin that holds the middle is sorted, with equal values as one row. Poor quantiles would only make it larger.
+    A row stands for ``count`` equal values, or for one. No task sorts all values of a key: they are counted in narrow bins, and only the
+    bin that holds the middle is sorted. Values that lie very close together would only make it larger.
     """
     v = F.col(value)
-    bounds = rows.groupBy(key).agg(F.percentile_approx(value, [0.495, 0.505], 10_000).alias("_b"))
-    counted = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_ct")).join(bounds, key)
-    binned = counted.select(key, value, "_ct", F.when(v < F.col("_b")[0], 0).when(v <= F.col("_b")[1], 1).otherwise(2).alias("_bin"))
+    binned = rows.select(key, value, (F.col(count) if count else F.lit(1)).alias("_ct"), value_bin(v).alias("_bin"))
     bins = binned.groupBy(key, "_bin").agg(F.sum("_ct").alias("_n"))
     of_key = Window.partitionBy(key).orderBy("_bin")
     upto = F.sum("_n").over(of_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -70,14 +73,19 @@ def unusual_temps(readings: DataFrame, limit: float = 3.5) -> DataFrame:
     """Readings whose distance from their sensor's median is large against the median distance of its readings.
 
     The score is scaled so that for normally distributed temps it counts standard deviations. Sensors whose readings
-    mostly agree have a median distance of 0 and no unusual readings.
+    mostly agree have a median distance of 0 and no unusual readings. Equal temps of a sensor are judged once. What is known
+    of a sensor is joined to its temps bin by bin, so no task needs all readings of a busy sensor.
     """
     checkpoint_root(readings.sparkSession)
     rows = readings.checkpoint()
+    temps = rows.groupBy("id", "temp").agg(F.count(F.lit(1)).alias("ct")).withColumn("bin", value_bin("temp")).checkpoint()
+    bins = temps.select("id", "bin").distinct()
+    middle = medians(temps, "id", "temp", "median_temp", "ct").checkpoint()
     distance = F.abs(F.col("temp") - F.col("median_temp"))
-    # One row for each sensor: adaptive execution broadcasts them if few, and splits the readings of a hot sensor if not.
-    middle = medians(rows, "id", "temp", "median_temp").checkpoint()
-    spread = medians(rows.join(middle, "id").select("id", distance.alias("distance")), "id", "distance", "spread")
+    distances = temps.join(bins.join(middle, "id"), ["id", "bin"]).select("id", distance.alias("distance"), "ct")
+    spread = medians(distances, "id", "distance", "spread", "ct").where("spread > 0")
     score = F.lit(0.6745) * distance / F.col("spread")
-    return (rows.join(middle.join(spread.where("spread > 0"), "id"), "id").withColumn("score", score).where(F.col("score") > limit)
+    unusual = (temps.join(bins.join(middle.join(spread, "id"), "id"), ["id", "bin"]).withColumn("score", score)
+               .where(F.col("score") > limit).select("id", "temp", "median_temp", "score"))
+    return (rows.join(unusual, ["id", "temp"])
             .select("seq", "id", "ts", "temp", F.round("median_temp", 6).alias("median_temp"), F.round("score", 6).alias("score")))

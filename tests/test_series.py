@@ -3,7 +3,9 @@
 import random
 import statistics
 
-from emberflow.operators.series import medians, minute_means
+from pyspark.sql import functions as F
+
+from emberflow.operators.series import medians, minute_means, unusual_temps
 
 
 def test_medians_equal_plain_ones(spark):
@@ -14,6 +16,24 @@ def test_medians_equal_plain_ones(spark):
     assert {r.id: r.median for r in medians(rows, "id", "temp").collect()} == {k: statistics.median(own) for k, own in values.items()}
 
 
+def test_tasks_share_the_readings_of_a_busy_sensor(spark):
+    temps = [float(i % 5) for i in range(400)] + [100.0 + i for i in range(60)]
+    rows = spark.createDataFrame([(i, "busy", i, t) for i, t in enumerate(temps)], "seq long, id string, ts long, temp double")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = unusual_temps(rows).select("seq", "score", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    middle = statistics.median(temps)
+    spread = statistics.median(abs(t - middle) for t in temps)
+    assert {r.seq: r.score for r in found} == {i: round(0.6745 * (t - middle) / spread, 6) for i, t in enumerate(temps) if t >= 100}
+    assert len({r.task for r in found}) > 1
+
+
 def test_gaps_are_filled_up_to_an_hour_also_over_midnight(spark):
     midnight = 20_000 * 86_400
     rows = [("over", midnight - 60, 10.0), ("over", midnight + 3_540, 70.0), ("far", midnight - 60, 1.0), ("far", midnight + 3_600, 2.0),
